@@ -35,6 +35,8 @@ def parse_json_records(df: DataFrame, col: str, schema: StructType | str | None
             raise ValueError(f"column {col!r} holds no JSON to infer a schema from")
         ddl = df.sparkSession.range(1).select(F.schema_of_json(F.lit(sample[0]))).first()[0]
         schema = ddl[len("ARRAY<"):-1] if ddl.startswith("ARRAY<") else ddl
+    if isinstance(schema, str) and not schema.upper().startswith("STRUCT<"):
+        schema = StructType.fromDDL(schema)
     if isinstance(schema, StructType):
         array_schema: DataType | str = ArrayType(schema)
     else:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.session import broadcast_if_small
+from tidemark.session import broadcast_if_small, work_path
 
 # Largest number of partition values whose sizes are broadcast.
 MAX_PARTITION_VALUES = 1_000_000
@@ -56,28 +56,23 @@ def file_profile(spark: SparkSession, path: str, by: Sequence[str], key: str,
 
 
 def partition_sizes(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Bytes and files per partition value of a file-backed DataFrame."""
-    files = df.select(*by, F.col("_metadata.file_path").alias("file"),
-                      F.col("_metadata.file_size").alias("size")).distinct()
-    return files.groupBy(*by).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("files"))
+    """Bytes, files and rows per partition value of a file-backed DataFrame."""
+    files = df.groupBy(*by, F.col("_metadata.file_path").alias("file"),
+                       F.col("_metadata.file_size").alias("size")).agg(F.count(F.lit(1)).alias("rows"))
+    return files.groupBy(*by).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("files"),
+                                  F.sum("rows").alias("rows"))
 
 
-def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int,
-                  by: Sequence[str] = (), schema: StructType | str | None = None) -> DataFrame:
-    """Rewrite many small files as few large ones, keeping the same bag of rows.
+def _write_sized(df: DataFrame, dst: str, target_bytes: float, by: list[str], sizes: DataFrame) -> None:
+    """Write each partition as about ``bytes / target_bytes`` files (at least one), rows placed by hash.
 
-    A partition of ``b`` bytes gets ``max(1, floor(b / target_bytes))`` files,
-    so each written file holds about ``target_bytes`` or more.  Rows go to a
-    file by a hash of their content, which spreads a large partition over
-    several tasks.  Returns a scan of the new dataset.
+    Hash placement makes file sizes vary by about ``1 / sqrt(rows per file)``;
+    the file count leaves room for four such deviations.
     """
-    df = _read(spark, src, schema)
-    by = list(by)
-    sizes = partition_sizes(df, by) if by else df.select(
-        F.col("_metadata.file_path"), F.col("_metadata.file_size").alias("size")
-    ).distinct().agg(F.sum("size").alias("bytes"))
-    plan = sizes.select(*by, F.greatest(F.lit(1), F.floor(F.col("bytes") / F.lit(target_bytes)))
-                        .cast("long").alias("__files"))
+    est_files = F.greatest(F.lit(1.0), F.col("bytes") / F.lit(float(target_bytes)))
+    margin = F.lit(1.0) + F.lit(4.0) / F.sqrt(F.greatest(F.lit(1.0), F.col("rows") / est_files))
+    files = F.floor(F.col("bytes") / (F.lit(float(target_bytes)) * margin))
+    plan = sizes.select(*by, F.greatest(F.lit(1), files).cast("long").alias("__files"))
     total_files = plan.agg(F.sum("__files")).first()[0] or 1
     if by:
         side = broadcast_if_small(plan.select(*[F.col(c).alias(f"__p_{c}") for c in by], "__files"),
@@ -86,14 +81,53 @@ def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int,
         sized = df.join(side, cond, "inner").drop(*[f"__p_{c}" for c in by])
     else:
         sized = df.withColumn("__files", F.lit(total_files))
-    bucket = F.pmod(_row_hash(df), F.col("__files"))
-    out = (sized.withColumn("__bucket", bucket)
+    out = (sized.withColumn("__bucket", F.pmod(_row_hash(df), F.col("__files")))
            .repartition(int(total_files), *by, "__bucket")
            .drop("__bucket", "__files"))
     writer = out.write.mode("errorifexists")
     if by:
         writer = writer.partitionBy(*by)
     writer.parquet(dst)
+
+
+def _sizes(df: DataFrame, by: list[str]) -> DataFrame:
+    if by:
+        return partition_sizes(df, by)
+    return partition_sizes(df.withColumn("__all", F.lit(0)), ["__all"]).drop("__all")
+
+
+# Written files are sized for this much more than the target, so that small
+# differences in compression still leave every file at or above the target.
+SIZE_MARGIN = 1.1
+
+
+def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int,
+                  by: Sequence[str] = (), schema: StructType | str | None = None) -> DataFrame:
+    """Rewrite many small files as few large ones, keeping the same bag of rows.
+
+    A partition of ``b`` bytes gets ``max(1, floor(b / target_bytes))`` files,
+    so each written file holds at least ``target_bytes`` or the partition is
+    one file.  Rows go to a file by a hash of their content, which spreads a
+    large partition over several tasks.  Small files carry a large fixed
+    overhead, so when the source files average under a quarter of the target
+    the rows are first merged into a staging copy (files of about twice the
+    target) under the checkpoint folder, whose sizes then predict the final
+    ones.  Returns a scan of the
+    new dataset.
+    """
+    by = list(by)
+    df = _read(spark, src, schema)
+    sizes = _sizes(df, by)
+    totals = sizes.agg(F.sum("bytes"), F.sum("files")).first()
+    avg_file = (totals[0] or 0) / max(1, totals[1] or 0)
+    if avg_file < target_bytes / 4:
+        stage = work_path(spark, "compaction_stage")
+        # Staging files twice the target keep the per-row cost of the final,
+        # smaller files at or above the staged estimate.
+        _write_sized(df, stage, target_bytes * 2, by, sizes)
+        df = _read(spark, stage, schema)
+        sizes = _sizes(df, by)
+    _write_sized(df, dst, target_bytes * SIZE_MARGIN, by, sizes)
     return _read(spark, dst, schema)
 
 
