@@ -32,6 +32,12 @@ def test_drop_malformed(spark, csv_dir):
     assert [tuple(r) for r in rows] == [("a", 1), (None, 6)]
 
 
+def test_modes_hold_when_selecting_some_columns(spark, csv_dir):
+    assert readers.read_csv_drop_malformed(spark, csv_dir, SCHEMA).select("k").count() == 2
+    assert [r[0] for r in readers.read_csv_drop_malformed(spark, csv_dir, SCHEMA).select("k").collect()] \
+        == ["a", None]
+
+
 def test_failfast_raises(spark, csv_dir):
     with pytest.raises(Exception):
         readers.validate_fully(readers.read_csv_failfast(spark, csv_dir, SCHEMA))

@@ -91,17 +91,23 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str],
     keys = _keys(on)
     src = conform_source(source, target)
     present = _all_present(keys)
+    if checkpoint:
+        ensure_checkpoint_dir(target.sparkSession)
     per_key = (src.where(present).groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("__n_src"),
                     *[F.first(c).alias(c) for c in update_cols]))
     if checkpoint:
-        ensure_checkpoint_dir(target.sparkSession)
         per_key = per_key.checkpoint(eager=True)
+    # Only the target's key column is scanned here, and only keys that occur
+    # in the source survive the semi join before the count.
     source_keys = broadcast_if_small(per_key.select(*keys), max_broadcast_rows)
     target_counts = (target.where(present).select(*keys)
                      .join(source_keys, keys, "left_semi")
                      .groupBy(*keys).agg(F.count(F.lit(1)).alias("__n_tgt")))
     stats = per_key.join(target_counts, keys, "inner")
+    if checkpoint:
+        # Bounded by the source's keys; reused by every output below.
+        stats = stats.checkpoint(eager=True)
     conflicts = stats.where(F.col("__n_src") >= 2).select(
         *keys, F.col("__n_src").alias("source_rows"), F.col("__n_tgt").alias("target_rows"))
     applied = stats.where(F.col("__n_src") == 1).select(*keys, *update_cols)

@@ -48,27 +48,39 @@ def with_corrupt_column(schema: StructType | str, name: str = CORRUPT_COLUMN) ->
     return StructType(list(s.fields) + [StructField(name, StringType(), True)])
 
 
+def _parse_every_column(spark: SparkSession) -> None:
+    # With CSV column pruning, a query reading some columns never sees a
+    # malformed line's extra or missing fields, so the mode would let it
+    # through.  Parsing every column makes the mode hold for every query.
+    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
+
+
 def read_csv_permissive(spark: SparkSession, path: str | Sequence[str], schema: StructType | str,
                         corrupt_column: str = CORRUPT_COLUMN, **options) -> DataFrame:
     """Keep malformed lines as rows; their raw text lands in ``corrupt_column``.
 
     A line is malformed when its field count differs from the schema or a
-    value does not fit its type.  Read every column: Spark only detects
-    malformed lines in the columns a query actually parses.
+    value does not fit its type.  Spark only detects malformed lines in the
+    columns a query parses, so the session is set to parse every column of
+    CSV scans.  A query may not select the corrupt column alone from the
+    raw files; save or cache the parsed rows first.
     """
+    _parse_every_column(spark)
     return read_csv_typed(spark, path, with_corrupt_column(schema, corrupt_column),
                           mode="PERMISSIVE", columnNameOfCorruptRecord=corrupt_column, **options)
 
 
 def read_csv_drop_malformed(spark: SparkSession, path: str | Sequence[str],
                             schema: StructType | str, **options) -> DataFrame:
-    """Silently drop malformed lines."""
+    """Silently drop malformed lines (every column is parsed, whatever a query selects)."""
+    _parse_every_column(spark)
     return read_csv_typed(spark, path, schema, mode="DROPMALFORMED", **options)
 
 
 def read_csv_failfast(spark: SparkSession, path: str | Sequence[str], schema: StructType | str,
                       **options) -> DataFrame:
     """Fail the job at the first malformed line (when the data is read)."""
+    _parse_every_column(spark)
     return read_csv_typed(spark, path, schema, mode="FAILFAST", **options)
 
 
