@@ -72,9 +72,18 @@ def read_csv_permissive(spark: SparkSession, path: str | Sequence[str], schema:
 
 def read_csv_drop_malformed(spark: SparkSession, path: str | Sequence[str],
                             schema: StructType | str, **options) -> DataFrame:
-    """Silently drop malformed lines (every column is parsed, whatever a query selects)."""
-    _parse_every_column(spark)
-    return read_csv_typed(spark, path, schema, mode="DROPMALFORMED", **options)
+    """Silently drop malformed lines, whatever columns a later query selects.
+
+    Spark's own drop mode skips the check for columns a query does not read
+    (a ``count()`` reads none), so the lines are read permissively and the
+    malformed ones filtered out.  The filter also refers to every column
+    through a test that always holds (a 64-bit hash is at least the smallest
+    64-bit value), which keeps all columns parsed.
+    """
+    s = _schema(schema)
+    raw = read_csv_permissive(spark, path, s, **options)
+    every_column = F.xxhash64(*[F.col(c) for c in s.fieldNames()]) >= F.lit(-(2 ** 63))
+    return raw.where(F.col(CORRUPT_COLUMN).isNull() & every_column).select(*s.fieldNames())
 
 
 def read_csv_failfast(spark: SparkSession, path: str | Sequence[str], schema: StructType | str,
