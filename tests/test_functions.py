@@ -118,3 +118,19 @@ def test_parse_json_records_object_and_array(spark):
 def test_expand_struct(spark):
     df = spark.createDataFrame([(1, (2, "a"))], "k int, s struct<p:int,q:string>")
     assert nested.expand_struct(df, "s").columns == ["k", "p", "q"]
+
+
+def test_run_stamps_and_calendar(spark):
+    df = spark.createDataFrame([(1,)], "a int")
+    r = temporal.stamp_run_epoch(temporal.stamp_run_time(df, "2026-03-01 12:00"), "2026-03-01 12:00").first()
+    assert r["run_date"] == dt.date(2026, 3, 1) and r["run_epoch"] == 1772366400
+    live = temporal.stamp_run_time(df).first()
+    assert live["run_date"] is not None and live["run_time"] is not None
+    cal = temporal.calendar_parts(spark.createDataFrame([(dt.date(2024, 12, 31),)], "d date"), "d").first()
+    assert (cal["year"], cal["month"], cal["day_of_year"]) == (2024, 12, 366)
+
+
+def test_nested_field_and_json_column(spark):
+    df = spark.createDataFrame([('{"g": {"c": "PL"}}',), ("not json",)], "v string")
+    parsed = df.select(nested.parse_json_column("v", "g struct<c: string>").alias("j"))
+    assert [r[0] for r in parsed.select(nested.nested_field("j", "g.c")).collect()] == ["PL", None]

@@ -149,3 +149,34 @@ def test_enrich_keeps_unmatched(spark):
     out = upsert.enrich_with_dimension(facts, dim, "code", "code3", ["country"])
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(
         [("A", "Alpha"), (None, None), ("null", None), ("zz", None)], key=repr)
+
+
+def test_top_k_large_k_path_is_exact(spark):
+    rows = [(f"t{i % 97:03d}", i % 5 if i % 11 else None) for i in range(3000)] + [(None, 1), (None, None)]
+    df = spark.createDataFrame(rows, "t string, s int")
+    expected = [tuple(r) for r in df.orderBy(F.col("t").asc_nulls_first(), F.col("s").asc_nulls_first())
+                .limit(1200).collect()]
+    got = [tuple(r) for r in sorting.top_k(df, ["t", "s"], 1200, heap_rows=10).collect()]
+    assert got == expected
+    assert sorting.top_k(df, ["t", "s"], 5000, heap_rows=10).count() == 3002
+
+
+def test_small_column_helpers(spark):
+    df = spark.createDataFrame([(1, "2", None), (2, "x", 3.5)], "a int, b string, c double")
+    assert columns.project_sql(df, "a * 2 AS d").collect()[1]["d"] == 4
+    assert columns.set_columns(df, {"e": 7, "a": F.col("a") + 1}).select("a", "e").first() == (2, 7)
+    assert [r[0] for r in columns.cast_columns(df, {"b": "int"}).select("b").collect()] == [2, None]
+    assert columns.filter_all(df, "a > 0", F.col("c").isNotNull()).count() == 1
+    assert columns.filter_equals(df, "b", "x").count() == 1
+    assert columns.rename_columns(df, {"a": "z"}).columns == ["z", "b", "c"]
+
+
+def test_small_aggregates(spark):
+    df = spark.createDataFrame([("s", 1, 2.0), ("s", None, 1.0), ("t", 3, None)], "k string, n int, x double")
+    assert aggregates.count_rows(df).first()["rows"] == 3
+    assert aggregates.count_rows(df, "n IS NOT NULL").first()["rows"] == 2
+    assert aggregates.summarize(df, ["n"]).first().asDict() == {"sum_n": 4.0, "avg_n": 2.0, "min_n": 1.0}
+    sums = {r["k"]: (r["sum(n)"], r["sum(x)"]) for r in aggregates.sum_numeric_by(df, "k").collect()}
+    assert sums == {"s": (1, 3.0), "t": (3, None)}
+    assert aggregates.distinct_rows(df.union(df)).count() == 3
+    assert sorted(tuple(r) for r in aggregates.count_by(df, "k").collect()) == [("s", 2), ("t", 1)]

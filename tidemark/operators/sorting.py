@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many rows, top-k keeps a per-task heap of k rows (TakeOrderedAndProject).
+HEAP_TOP_K_ROWS = 100_000
+# Size of the sample that locates the cut-off key for a larger k.
+CUTOFF_SAMPLE_ROWS = 200_000
+
+
+def _ascending(keys: Sequence[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in keys]
+
 
 def sort_ascending(df: DataFrame, *keys: str) -> DataFrame:
     """Global sort, NULLs first; Spark range-partitions on sampled bounds."""
-    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+    return df.orderBy(*_ascending(keys))
 
 
 def sort_descending(df: DataFrame, *keys: str) -> DataFrame:
@@ -23,10 +33,34 @@ def limit_rows(df: DataFrame, n: int) -> DataFrame:
     return df.limit(n)
 
 
-def top_k(df: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+def top_k(df: DataFrame, keys: Sequence[str], k: int, heap_rows: int = HEAP_TOP_K_ROWS,
+          seed: int = 17) -> DataFrame:
     """First ``k`` rows in ascending key order (NULLs first), without a full sort.
 
-    Spark plans this as ``TakeOrderedAndProject``: every task keeps only its
-    own best ``k`` rows, and one final merge picks the overall first ``k``.
+    For ``k`` up to ``heap_rows`` Spark plans ``TakeOrderedAndProject``:
+    every task keeps its own best ``k`` rows and one merge picks the first
+    ``k``.  For a larger ``k`` that merge would receive ``k`` rows from every
+    task, so a sample first locates a cut-off value of the leading key below
+    which at least ``k`` rows lie; only those rows are then ordered.  The
+    cut-off is checked with an exact count and widened until it holds, so the
+    result is exact.
     """
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in keys]).limit(k)
+    ordered = _ascending(keys)
+    if k <= heap_rows:
+        return df.orderBy(*ordered).limit(k)
+    total = df.count()
+    if total <= k:
+        return df.orderBy(*ordered)
+    lead = keys[0]
+    fraction = min(1.0, CUTOFF_SAMPLE_ROWS / total)
+    sample = df.select(lead).sample(fraction=fraction, seed=seed)
+    rank = max(1, math.ceil(k * fraction * 1.1))
+    while True:
+        cut = (sample.orderBy(F.col(lead).asc_nulls_first()).limit(rank)
+               .agg(F.max(lead).alias("cut"), F.count(F.lit(1)).alias("n")).first())
+        if cut["n"] < rank or cut["cut"] is None:
+            return df.orderBy(*ordered).limit(k)
+        kept = df.where(F.col(lead).isNull() | (F.col(lead) <= F.lit(cut["cut"])))
+        if kept.count() >= k:
+            return kept.orderBy(*ordered).limit(k)
+        rank *= 2

@@ -128,12 +128,17 @@ def to_gold(silver: DataFrame) -> DataFrame:
     return country_counts(silver).orderBy(F.col("total").desc(), F.col("countryCode"))
 
 
-def sum_totals(*parts: DataFrame) -> DataFrame:
-    """Add partial country totals (e.g. a batch and a streamed count)."""
+def combine_batch_and_stream(parts: list[DataFrame], keys: list[str], value: str) -> DataFrame:
+    """Sum partial aggregates per key, e.g. a batch view and a streamed speed view (Lambda design)."""
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return (union.groupBy("countryCode").agg(F.sum("total").cast("long").alias("total"))
+    return union.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+
+
+def sum_totals(*parts: DataFrame) -> DataFrame:
+    """Add partial country totals (e.g. a batch and a streamed count), largest first."""
+    return (combine_batch_and_stream(list(parts), ["countryCode"], "total")
             .orderBy(F.col("total").desc(), F.col("countryCode")))
 
 
