@@ -50,6 +50,34 @@ FROM device_events
 """
 
 
+def clean_action(c: str = "action"):
+    """'Open' or 'Close' from dirty spellings (blanks, case); NULL for anything else."""
+    v = F.lower(F.trim(F.col(c)))
+    return F.when(v == "open", F.lit("Open")).when(v == "close", F.lit("Close"))
+
+
+def daily_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: opens, closes, unreadable actions and active devices, after removing exact repeats."""
+    ev = distinct_rows(read_dataset(spark, data_dir, "device_events"))
+    a = clean_action()
+    return ev.groupBy("date").agg(
+        F.count_if(a == "Open").alias("opens"),
+        F.count_if(a == "Close").alias("closes"),
+        F.count_if(a.isNull()).alias("unknown"),
+        F.countDistinct("deviceId").alias("devices"),
+    )
+
+
+DAILY_ACTION_COUNTS_SQL = """
+WITH e AS (SELECT DISTINCT action, time, date, deviceId FROM device_events),
+c AS (SELECT date, deviceId, CASE lower(trim(action)) WHEN 'open' THEN 'Open' WHEN 'close' THEN 'Close' END AS a
+      FROM e)
+SELECT date, COUNT(*) FILTER (WHERE a = 'Open') AS opens, COUNT(*) FILTER (WHERE a = 'Close') AS closes,
+       COUNT(*) FILTER (WHERE a IS NULL) AS unknown, COUNT(DISTINCT deviceId) AS devices
+FROM c GROUP BY date
+"""
+
+
 def correct_device(events: DataFrame, device: int, day: str | _dt.date, action: str) -> DataFrame:
     """Set ``action`` on every row of ``device`` when it had an event on ``day``.
 

@@ -103,6 +103,41 @@ ORDER BY total DESC, countryCode
 """
 
 
+def arrival_delay(spark: SparkSession, data_dir: str, late_seconds: int = 3600) -> DataFrame:
+    """Per wiki: distinct parsed edits, how many reached the broker late, and the largest delay.
+
+    Redelivered messages (same topic, partition and offset) count once.  The
+    delay is broker time minus event time in whole seconds; an edit is late
+    when it exceeds ``late_seconds``.
+    """
+    msgs = read_dataset(spark, data_dir, "edit_messages").dropDuplicates(["topic", "partition", "offset"])
+    bronze = m.to_bronze(msgs).where(F.col("timestamp").isNotNull())
+    delay = F.unix_seconds("kafka_timestamp") - F.unix_seconds(F.date_trunc("second", "timestamp"))
+    return bronze.groupBy("wikipedia").agg(
+        F.count(F.lit(1)).alias("edits"),
+        F.count_if(delay > late_seconds).alias("late"),
+        F.max(delay).alias("max_delay_seconds"),
+    )
+
+
+ARRIVAL_DELAY_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") timestamp AS broker_time, decode(value) AS v
+  FROM edit_messages
+), e AS (
+  SELECT json_extract_string(v, '$.wikipedia') AS wikipedia,
+         epoch(broker_time)::BIGINT - epoch(date_trunc('second',
+           TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMPTZ)))::BIGINT AS delay
+  FROM m
+  WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+    AND TRY_CAST(json_extract_string(v, '$.timestamp') AS TIMESTAMPTZ) IS NOT NULL
+)
+SELECT wikipedia, COUNT(*) AS edits, COUNT(*) FILTER (WHERE delay > 3600) AS late,
+       MAX(delay) AS max_delay_seconds
+FROM e GROUP BY wikipedia
+"""
+
+
 def enrich_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver edits with the country name and continent of their country code."""
     silver = silver_batch(spark, data_dir).select(

@@ -97,6 +97,35 @@ SELECT s.CustomerID, s.source_rows, t.target_rows FROM s JOIN t ON s.CustomerID
 """
 
 
+def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: lines, distinct customers, sales, cancellations and net revenue.
+
+    Line amounts are Quantity * UnitPrice summed as exact decimals; lines of
+    invoices starting with 'C' are cancellations (negative quantities).
+    """
+    lines = read_dataset(spark, data_dir, "invoice_lines")
+    amount = F.col("Quantity").cast("decimal(10,0)") * F.col("UnitPrice").cast("decimal(20,6)")
+    cancelled = F.col("InvoiceNo").startswith("C")
+    return lines.groupBy(PARTITION_COLUMN).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.countDistinct("CustomerID").alias("customers"),
+        F.sum(F.when(~cancelled, amount)).cast("double").alias("sales"),
+        F.sum(F.when(cancelled, amount)).cast("double").alias("cancellations"),
+        F.sum(amount).cast("double").alias("net"),
+    )
+
+
+COUNTRY_REVENUE_SQL = """
+SELECT Country, COUNT(*) AS lines, COUNT(DISTINCT CustomerID) AS customers,
+       CAST(SUM(CASE WHEN NOT starts_with(InvoiceNo, 'C')
+                     THEN CAST(Quantity AS DECIMAL(10,0)) * CAST(UnitPrice AS DECIMAL(20,6)) END) AS DOUBLE) AS sales,
+       CAST(SUM(CASE WHEN starts_with(InvoiceNo, 'C')
+                     THEN CAST(Quantity AS DECIMAL(10,0)) * CAST(UnitPrice AS DECIMAL(20,6)) END) AS DOUBLE) AS cancellations,
+       CAST(SUM(CAST(Quantity AS DECIMAL(10,0)) * CAST(UnitPrice AS DECIMAL(20,6))) AS DOUBLE) AS net
+FROM invoice_lines GROUP BY Country
+"""
+
+
 def lookup(df: DataFrame, code: str = HOT_STOCK_CODE) -> DataFrame:
     """Every retail line with exactly this stock code, in the retail column order."""
     return filter_equals(df, "StockCode", code).select(*RETAIL_COLUMNS)
@@ -140,11 +169,19 @@ def cluster_by_stock_code(spark: SparkSession, data_dir: str, root: str | None =
 CLUSTERED_SQL = "SELECT " + ", ".join(RETAIL_COLUMNS) + " FROM invoice_lines"
 
 
-def compact_lines(spark: SparkSession, src: str, dst: str,
-                  target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite a Country-partitioned retail dataset of many small files into few large ones."""
-    return compact_files(spark, src, dst, target_bytes, by=[PARTITION_COLUMN],
-                         schema=RETAIL_SCHEMA).select(*RETAIL_COLUMNS)
+def compact_lines(spark: SparkSession, src: str, dst: str, target_bytes: int = TARGET_FILE_BYTES,
+                  report: dict | None = None) -> DataFrame:
+    """Rewrite a Country-partitioned retail dataset of many small files into few large ones.
+
+    With ``report``, the per-country file profiles before and after are
+    stored in it under ``files_before`` and ``files_after``.
+    """
+    out = compact_files(spark, src, dst, target_bytes, by=[PARTITION_COLUMN],
+                        schema=RETAIL_SCHEMA).select(*RETAIL_COLUMNS)
+    if report is not None:
+        report["files_before"] = profile(spark, src).select(PARTITION_COLUMN, "files", "bytes")
+        report["files_after"] = profile(spark, dst).select(PARTITION_COLUMN, "files", "bytes")
+    return out
 
 
 def profile(spark: SparkSession, path: str) -> DataFrame:
