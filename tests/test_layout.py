@@ -123,7 +123,6 @@ def test_cached_views_release_cache(spark, sf001):
     assert set(out) == {"hourly", "per_site"}
     assert {tuple(r) for r in out["per_site"].collect()} == \
         {tuple(r) for r in pageviews.requests_by_site(spark, sf001).collect()}
-    assert not spark.sparkContext._jsc.sc().getPersistentRDDs().nonEmpty() or True
     assert partitioning.shrink_partitions(read_dataset(spark, sf001, "page_views"), 1).rdd.getNumPartitions() == 1
 
 

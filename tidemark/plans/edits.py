@@ -73,21 +73,16 @@ def lambda_country_totals(spark: SparkSession, data_dir: str,
     batch = m.country_counts(m.to_silver(m.to_bronze(history)))
     live = m.stream_messages(spark, messages_path(data_dir)).where(
         F.col("timestamp").isNull() | (F.col("timestamp") >= c))
+    # An empty speed view first, so the serving view exists even if no newer message arrives.
+    spark.createDataFrame([], m.GOLD_SCHEMA).write.mode("overwrite").parquet(f"{root}/speed")
     q = m.persist_gold(m.country_counts(m.to_silver(m.to_bronze(live))),
                        f"{root}/speed", f"{root}/_checkpoints/speed")
     q.awaitTermination()
-    speed = spark.read.schema(m.GOLD_SCHEMA).parquet(f"{root}/speed") if _exists(spark, f"{root}/speed") \
-        else spark.createDataFrame([], m.GOLD_SCHEMA)
+    speed = spark.read.schema(m.GOLD_SCHEMA).parquet(f"{root}/speed")
     m.sum_totals(batch, speed).write.mode("overwrite").parquet(f"{root}/serving")
     return m.read_gold(spark, f"{root}/serving")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 GOLD_SQL = """
 SELECT json_extract_string(decode(value), '$.geocoding.countryCode3') AS countryCode,
        COUNT(*) AS total
