@@ -51,6 +51,12 @@ def test_age_rules(spark):
     assert ages == [21, 20, None]
 
 
+def test_completed_years(spark):
+    df = spark.createDataFrame([(dt.date(2000, 1, 1), dt.date(2020, 9, 1)), (dt.date(2000, 3, 2), dt.date(2020, 3, 1))],
+                               "b date, e date")
+    assert [r[0] for r in df.select(temporal.completed_years("b", "e")).collect()] == [20, 19]
+
+
 def test_parse_date_formats(spark):
     df = spark.createDataFrame([("05.03.1987",), ("1987",), ("1987-03-05",), ("bad",), (None,)], "s string")
     got = [r[0] for r in df.select(temporal.parse_date("s")).collect()]

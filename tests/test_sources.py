@@ -86,4 +86,5 @@ def test_parquet_and_table_readers(spark, tmp_path):
     assert readers.read_table(spark, str(tmp_path / "p")).count() == 1
     writers.save_table(df, "saved_t")
     assert readers.read_table(spark, "saved_t").count() == 1
+    assert readers.read_table(spark, "SELECT n FROM saved_t WHERE n = 1").count() == 1
     assert readers.read_parquet(spark, str(tmp_path / "p"), "n int").columns == ["n"]

@@ -144,7 +144,9 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str],
 
 
 def read_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet") -> DataFrame:
-    """A stored table by catalog name, or a dataset by path (containing ``/``)."""
+    """A stored table by catalog name, by SQL query text, or by path (containing ``/``)."""
+    if name_or_path.lstrip()[:6].upper() in ("SELECT", "WITH ") or name_or_path.lstrip()[:5].upper() == "WITH ":
+        return spark.sql(name_or_path)
     if "/" in name_or_path or ":" in name_or_path:
         return spark.read.format(fmt).load(name_or_path)
     return spark.table(name_or_path)
