@@ -13,13 +13,13 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_json_column(c: ColumnOrName, schema: DataType | str) -> Column:
+def parse_json_column(c: ColumnOrName, schema: DataType | str, options: dict | None = None) -> Column:
     """Binary (UTF-8) or text JSON to a typed value.
 
     Anything that is not one complete JSON value of the schema's shape gives
     NULL fields; fields missing from the JSON or JSON ``null`` are NULL.
     """
-    return F.from_json(_col(c).cast("string"), schema)
+    return F.from_json(_col(c).cast("string"), schema, options or {})
 
 
 def parse_json_records(df: DataFrame, col: str, schema: StructType | str | None = None) -> DataFrame:

@@ -95,7 +95,7 @@ def stream_messages(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def to_bronze(messages: DataFrame) -> DataFrame:
     """Flatten each message's JSON payload and keep the broker time; no row is dropped."""
-    edit = F.from_json(messages["value"].cast("string"), EDIT_SCHEMA, JSON_OPTIONS)
+    edit = parse_json_column(messages["value"], EDIT_SCHEMA, JSON_OPTIONS)
     return messages.select(
         messages["timestamp"].alias("kafka_timestamp"),
         *[edit.getField(f.name).alias(f.name) for f in EDIT_SCHEMA.fields],
