@@ -24,7 +24,10 @@ DEFAULT_THRESHOLD = 150
 
 def routes_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """All routes from busiest to least busy, NULL counts last."""
-    return read_dataset(spark, data_dir, "flight_routes").orderBy(F.col("count").desc_nulls_last())
+    # Route names break ties, so a very common count can span several sort ranges.
+    return read_dataset(spark, data_dir, "flight_routes").orderBy(
+        F.col("count").desc_nulls_last(), F.col("DEST_COUNTRY_NAME").asc_nulls_first(),
+        F.col("ORIGIN_COUNTRY_NAME").asc_nulls_first())
 
 
 ROUTES_BY_COUNT_SQL = """

@@ -36,7 +36,8 @@ def enrich_people(people: DataFrame, run_time: str | _dt.datetime = RUN_TIME) ->
         "death": parse_date("date_of_death"),
     })
     out = out.withColumn("age", age_in_years("birth", "death", F.lit(t.date())))
-    return out.orderBy(F.col("name").asc_nulls_first())
+    # The unique id breaks ties, so a very common name can span several sort ranges.
+    return out.orderBy(F.col("name").asc_nulls_first(), F.col("imdb_name_id").asc_nulls_first())
 
 
 def people_enrichment(spark: SparkSession, data_dir: str, run_time: str = RUN_TIME) -> DataFrame:
