@@ -77,18 +77,21 @@ def test_zorder_touches_fewer_files(spark, sf001, tmp_path):
     stats = ev.agg(F.min("deviceId"), F.max("deviceId"), F.min("time"), F.max("time")).first()
     n = out.count()
     rows_per_file = max(1, n // (ev.select("date").distinct().count() * 8))
+    # Plain sorts by one column: one writer per date, files are consecutive runs of the sort.
     by_time = str(tmp_path / "by_time")
-    ev.repartitionByRange(8, "date", "time").sortWithinPartitions("date", "time").write \
+    ev.repartition("date").sortWithinPartitions("date", "time").write \
         .option("maxRecordsPerFile", rows_per_file).partitionBy("date").parquet(by_time)
     by_dev = str(tmp_path / "by_dev")
-    ev.repartitionByRange(8, "date", "deviceId").sortWithinPartitions("date", "deviceId").write \
+    ev.repartition("date").sortWithinPartitions("date", "deviceId").write \
         .option("maxRecordsPerFile", rows_per_file).partitionBy("date").parquet(by_dev)
     dev_cut = stats[0] + (stats[1] - stats[0]) // 10
     t_mid = stats[2] + (stats[3] - stats[2]) // 2
     dev_pred = F.col("deviceId") <= dev_cut
     time_pred = F.col("time").between(t_mid, t_mid + 2 * 3600)
-    assert _files_touched(spark, z, dev_pred) < _files_touched(spark, by_time, dev_pred)
-    assert _files_touched(spark, z, time_pred) < _files_touched(spark, by_dev, time_pred)
+    z_dev, other_dev = _files_touched(spark, z, dev_pred), _files_touched(spark, by_time, dev_pred)
+    z_time, other_time = _files_touched(spark, z, time_pred), _files_touched(spark, by_dev, time_pred)
+    assert z_dev < other_dev, (z_dev, other_dev)
+    assert z_time < other_time, (z_time, other_time)
 
 
 def test_snapshots(spark, sf001):
@@ -133,3 +136,13 @@ def test_device_correction_report(spark, sf001):
     had_day = read_dataset(spark, sf001, "device_events").where(
         (F.col("deviceId") == 485) & (F.col("date") == dt.date(2026, 3, 10))).count() > 0
     assert n == (expected if had_day else n)
+
+
+def test_zorder_without_partitions(spark, tmp_path):
+    rows = [(x, y) for x in range(40) for y in range(40)]
+    src = str(tmp_path / "grid")
+    spark.createDataFrame(rows, "x int, y int").write.parquet(src)
+    out = layout.cluster_zorder(spark, src, str(tmp_path / "z"), ["x", "y"], num_ranges=4, rows_per_file=100)
+    assert sorted(tuple(r) for r in out.collect()) == sorted(rows)
+    touched = _files_touched(spark, str(tmp_path / "z"), F.col("x") < 5)
+    assert touched < out.select("_metadata.file_path").distinct().count()

@@ -132,19 +132,20 @@ def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int,
 
 
 def _range_layout(df: DataFrame, dst: str, order: Sequence[Column], by: Sequence[str],
-                  num_ranges: int, rows_per_file: int | None) -> None:
+                  num_ranges: int, rows_per_file: int | None, drop: Sequence[str] = ()) -> None:
     """Range-partition on (by, order, content hash), sort each range, write.
 
     The order keys are computed once as columns; the hash splits runs of a
     hot value over several ranges so no value is confined to one task.
     """
     keys = {f"__k{i}": e for i, e in enumerate(order)}
-    keyed = df.withColumns(keys).withColumn("__salt", _row_hash(df))
+    data_cols = [c for c in df.columns if c not in drop]
+    keyed = df.withColumns(keys).withColumn("__salt", F.xxhash64(*[F.col(c) for c in data_cols]))
     sort_cols = ([F.col(c).asc_nulls_first() for c in by]
                  + [F.col(k).asc_nulls_first() for k in keys] + [F.col("__salt")])
     ranged = (keyed.repartitionByRange(num_ranges, *sort_cols)
               .sortWithinPartitions(*sort_cols)
-              .drop(*keys, "__salt"))
+              .drop(*keys, "__salt", *drop))
     writer = ranged.write.mode("errorifexists")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", int(rows_per_file))
@@ -168,20 +169,23 @@ def cluster_by_column(spark: SparkSession, src: str, dst: str, col: str, by: Seq
     return _read(spark, dst, schema)
 
 
-def zorder_value(cols: Sequence[str], bounds: Sequence[tuple[float, float]], bits: int = 16) -> Column:
+def zorder_value(cols: Sequence[str], bounds: Sequence[tuple], bits: int = 16) -> Column:
     """Interleave the bits of equal-width bucket numbers of ``cols``.
 
     Column ``i``'s value is mapped to one of ``2**bits`` buckets between its
-    bounds; bit ``j`` of bucket ``i`` becomes bit ``j * len(cols) + i`` of the
-    result.  NULL in any column gives NULL (sorted first).
+    bounds ``(lo, hi)`` (numbers, or columns holding per-row bounds); bit
+    ``j`` of bucket ``i`` becomes bit ``j * len(cols) + i`` of the result.
+    NULL in any column gives NULL (sorted first).
     """
     k = len(cols)
     if k * bits > 62:
         raise ValueError("too many bits for a 64-bit Z-value")
     buckets = []
     for c, (lo, hi) in zip(cols, bounds):
-        width = (float(hi) - float(lo) + 1.0) / (1 << bits)
-        b = F.floor((F.col(c).cast("double") - F.lit(float(lo))) / F.lit(width)).cast("long")
+        lo_c = lo if isinstance(lo, Column) else F.lit(float(lo))
+        hi_c = hi if isinstance(hi, Column) else F.lit(float(hi))
+        width = (hi_c.cast("double") - lo_c.cast("double") + F.lit(1.0)) / F.lit(float(1 << bits))
+        b = F.floor((F.col(c).cast("double") - lo_c.cast("double")) / width).cast("long")
         buckets.append(F.least(F.greatest(b, F.lit(0)), F.lit((1 << bits) - 1)))
     z = F.lit(0).cast("long")
     for j in range(bits):
@@ -195,14 +199,31 @@ def cluster_zorder(spark: SparkSession, src: str, dst: str, cols: Sequence[str],
                    bits: int = 16, schema: StructType | str | None = None) -> DataFrame:
     """Rewrite along a multi-column Z-order so range filters on any of ``cols`` touch few files.
 
-    Bucket bounds come from one global min/max aggregate.  Within each
-    partition of ``by``, files hold consecutive runs of the Z-order.
+    Bucket bounds are the min and max of each column within each partition
+    of ``by`` (one small aggregate, joined back after a size check), so the
+    buckets resolve the values that actually occur in a partition.  Within
+    each partition, files hold consecutive runs of the Z-order.
     """
     _refuse_partition_columns(cols, by)
+    by = list(by)
     df = _read(spark, src, schema)
-    stats = df.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
-                   *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
-    bounds = [(stats[f"lo{i}"] or 0, stats[f"hi{i}"] or 0) for i in range(len(cols))]
+    aggs = [F.min(c).alias(f"__lo{i}") for i, c in enumerate(cols)] + \
+           [F.max(c).alias(f"__hi{i}") for i, c in enumerate(cols)]
+    if by:
+        stats = df.groupBy(*by).agg(*aggs).select(*[F.col(c).alias(f"__p_{c}") for c in by],
+                                                  *[f"__lo{i}" for i in range(len(cols))],
+                                                  *[f"__hi{i}" for i in range(len(cols))])
+        side = broadcast_if_small(stats, MAX_PARTITION_VALUES)
+        cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in by])
+        bounded = df.join(side, cond, "inner").drop(*[f"__p_{c}" for c in by])
+        bounds = [(F.col(f"__lo{i}"), F.col(f"__hi{i}")) for i in range(len(cols))]
+    else:
+        # One row of global bounds, used as literals.
+        row = df.agg(*aggs).first()
+        bounded = df.withColumns({f"__{e}{i}": F.lit(0) for i in range(len(cols)) for e in ("lo", "hi")})
+        bounds = [(row[f"__lo{i}"] or 0, row[f"__hi{i}"] or 0) for i in range(len(cols))]
     z = zorder_value(cols, bounds, bits)
-    _range_layout(df, dst, [z], by, num_ranges, rows_per_file)
+    helper = [f"__lo{i}" for i in range(len(cols))] + [f"__hi{i}" for i in range(len(cols))]
+    keyed = bounded.withColumn("__z", z).drop(*helper)
+    _range_layout(keyed, dst, [F.col("__z")], by, num_ranges, rows_per_file, drop=["__z"])
     return _read(spark, dst, schema)
