@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tidemark.session import work_path
 from tidemark.sources.readers import read_dataset
 
 DEVICE_SCHEMA = "action string, time bigint, date date, deviceId int"
+log = logging.getLogger(__name__)
 
 
 def distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +98,8 @@ def device_correction(spark: SparkSession, data_dir: str, device: int = 485,
     """Correct one device's action, save the result as a managed table and return it."""
     corrected = correct_device(read_dataset(spark, data_dir, "device_events"), device, day, action)
     corrected.write.mode("overwrite").saveAsTable(table)
+    log.info("device %s now has %d rows with action %r in %s",
+             device, corrected_rows(spark, table, device, action), action, table)
     return spark.table(table)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 import uuid
 
@@ -26,6 +27,7 @@ TYPED_RETAIL_SCHEMA = ("InvoiceNo int, StockCode string, Description string, Qua
 RETAIL_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
                   "CustomerID", "Country"]
 PARTITION_COLUMN = "Country"
+log = logging.getLogger(__name__)
 HOT_STOCK_CODE = "47566"
 # Target size of compacted files.
 TARGET_FILE_BYTES = 1 << 30
@@ -288,4 +290,6 @@ def optimize_and_lookup(spark: SparkSession, csv_path: str, code: str = HOT_STOC
     append_snapshot(spark.read.schema(RETAIL_SCHEMA).parquet(f"{root}/v1"), versions, 1,
                     SNAPSHOT_TIMES[1], "OPTIMIZE")
     report["history"] = expire_snapshots(spark, versions, 168, EXPIRY_REFERENCE_TIME)
+    log.info("lookup of %r: %d rows, %.3f s before and %.3f s after the rewrite", code, after_rows,
+             report["lookup_seconds_before"], report["lookup_seconds_after"])
     return after
