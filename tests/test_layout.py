@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,8 +106,13 @@ def test_snapshots(spark, sf001):
         snapshots.read_as_of(spark, table, 9)
     with pytest.raises(ValueError):
         snapshots.expire_snapshots(spark, table, 0, "2026-04-25 00:00")
+    location = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+                if r["col_name"] == "Location"][0]["data_type"]
+    folder = location.replace("file:", "")
+    assert os.path.isdir(f"{folder}/snapshot_id=0")
     kept = snapshots.expire_snapshots(spark, table, 168, "2026-04-25 00:00").collect()
     assert [r["snapshot_id"] for r in kept] == [2, 1]
+    assert not os.path.exists(f"{folder}/snapshot_id=0") and os.path.isdir(f"{folder}/snapshot_id=1")
     kept = snapshots.expire_snapshots(spark, table, 0, "2030-01-01 00:00", allow_short_retention=True)
     assert [r["snapshot_id"] for r in kept.collect()] == [2]
 

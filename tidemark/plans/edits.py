@@ -135,12 +135,14 @@ FROM e GROUP BY wikipedia
 
 def enrich_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver edits with the country name and continent of their country code."""
+    code = F.col("geocoding.countryCode3")
     silver = silver_batch(spark, data_dir).select(
-        "page", "user", "timestamp", "namespace", "isAnonymous",
-        F.col("geocoding.countryCode3").alias("countryCode"))
+        "page", "user", "timestamp", "namespace", "isAnonymous", code.alias("countryCode"),
+        # The text 'null' marks a missing code and never matches a country.
+        F.when(code != "null", code).alias("__code"))
     return enrich_with_dimension(silver, read_dataset(spark, data_dir, "country_codes"),
-                                 "countryCode", "code3", ["country", "continent"],
-                                 names={"country": "country_name"})
+                                 "__code", "code3", ["country", "continent"],
+                                 names={"country": "country_name"}).drop("__code")
 
 
 def flatten_geocoding(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,9 +58,9 @@ FROM p
 def tax_freight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-table sum, average and minimum of tax and freight, from exact decimals."""
     li = read_dataset(spark, data_dir, "lineitem")
-    price = F.col("l_extendedprice").cast("decimal(18,2)")
-    charges = li.select((price * F.col("l_tax").cast("decimal(18,2)")).alias("tax"),
-                        (price * F.col("l_discount").cast("decimal(18,2)")).alias("freight"))
+    price = F.col("l_extendedprice").cast("decimal(18,6)")
+    charges = li.select((price * F.col("l_tax").cast("decimal(18,6)")).alias("tax"),
+                        (price * F.col("l_discount").cast("decimal(18,6)")).alias("freight"))
     # Averages divide by every row, including rows whose charge is NULL.
     s = charges.agg(F.count(F.lit(1)).alias("n"),
                     *[f(c).alias(f"{name}_{c}") for c in ("tax", "freight")
@@ -75,8 +75,8 @@ def tax_freight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TAX_FREIGHT_SQL = """
 WITH c AS (
-  SELECT CAST(l_extendedprice AS DECIMAL(18,2)) * CAST(l_tax AS DECIMAL(18,2)) AS tax,
-         CAST(l_extendedprice AS DECIMAL(18,2)) * CAST(l_discount AS DECIMAL(18,2)) AS freight
+  SELECT CAST(l_extendedprice AS DECIMAL(18,6)) * CAST(l_tax AS DECIMAL(18,6)) AS tax,
+         CAST(l_extendedprice AS DECIMAL(18,6)) * CAST(l_discount AS DECIMAL(18,6)) AS freight
   FROM lineitem
 )
 SELECT CAST(SUM(tax) AS DOUBLE) AS sum_tax, CAST(SUM(tax) / COUNT(*) AS DOUBLE) AS avg_tax,
