@@ -103,7 +103,7 @@ def test_top_k_and_sort(spark):
     assert [r[0] for r in sorting.sort_descending(df, "s").collect()] == ["b", "a", "B", None]
 
 
-def test_upsert_contract(spark):
+def test_upsert_semantics(spark):
     target = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, v string")
     source = spark.createDataFrame([(1, "x"), (2, None), (3, "y"), (None, "z")], "k int, v string")
     merged = upsert.upsert(target, source, "k", ["v"])

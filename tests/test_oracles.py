@@ -1,4 +1,4 @@
-"""Each named job equals its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each named job equals its expected-result SQL, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -24,6 +24,7 @@ def _edit(code, anonymous=True, namespace="article", when="2026-03-10T10:00:00.2
 
 
 def _rows():
+    # Made-up broker messages for the test, including a deliberately truncated payload.
     return [
         _message(0, _edit("AAA")),
         _message(1, '{"namespace": "article", "isAnon'),     # truncated payload

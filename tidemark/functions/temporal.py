@@ -100,7 +100,7 @@ def months_between(end: ColumnOrName, start: ColumnOrName) -> Column:
 def age_in_years(birth: ColumnOrName, death: ColumnOrName, as_of: ColumnOrName) -> Column:
     """Age at death (floored) or at ``as_of`` (rounded half away from zero).
 
-    NULL without a birth date.  This mirrors the classic notebook rule in
+    NULL without a birth date.  This keeps the established rule in
     which the living are rounded and the dead are floored.
     """
     birth, death, as_of = _col(birth), _col(death), _col(as_of)
