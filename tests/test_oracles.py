@@ -24,6 +24,12 @@ CASES = [
     (pageviews.cached_hourly, pageviews.CACHED_HOURLY_SQL),
     (edits.three_hop, edits.GOLD_SQL),
     (edits.lambda_country_totals, edits.GOLD_SQL),
+    (edits.bronze_ingest, edits.BRONZE_SQL),
+    (edits.silver_refine, edits.SILVER_SQL),
+    (edits.flatten_geocoding, edits.FLATTEN_GEOCODING_SQL),
+    (edits.drop_geo_coordinates, edits.DROP_GEO_COORDINATES_SQL),
+    (edits.enrich_with_country, edits.ENRICH_WITH_COUNTRY_SQL),
+    (edits.local_time, edits.LOCAL_TIME_SQL),
     (people.people_enrichment, people.PEOPLE_ENRICHMENT_SQL),
     (people.first_name_popularity, people.FIRST_NAME_SQL),
     (people.pascal_case_columns, people.PASCAL_CASE_SQL),

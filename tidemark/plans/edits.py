@@ -133,6 +133,74 @@ FROM e GROUP BY wikipedia
 """
 
 
+def _text(path: str) -> str:
+    return f"json_extract_string(j, '$.{path}')"
+
+
+def _typed(path: str, sql_type: str) -> str:
+    return f"TRY_CAST(json_extract(j, '$.{path}') AS {sql_type})"
+
+
+_GEO_FIELDS = ", ".join(
+    [f"{f} := {_text('geocoding.' + f)}" for f in ("city", "country", "countryCode2", "countryCode3",
+                                                   "stateProvince")]
+    + [f"{f} := {_typed('geocoding.' + f, 'DOUBLE')}" for f in ("latitude", "longitude")])
+
+# The bronze table in SQL: one row per message, NULL fields unless the value is one JSON object.
+BRONZE_SQL = f"""
+WITH m AS (
+  SELECT timestamp AS kafka_timestamp,
+         CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN CAST(decode(value) AS JSON) END AS j
+  FROM edit_messages
+)
+SELECT kafka_timestamp, {_text('channel')} AS channel, {_text('comment')} AS comment,
+       {_typed('delta', 'INTEGER')} AS delta, {_text('flag')} AS flag,
+       CASE WHEN json_type(j, '$.geocoding') = 'OBJECT' THEN struct_pack({_GEO_FIELDS}) END AS geocoding,
+       {_typed('isAnonymous', 'BOOLEAN')} AS isAnonymous, {_typed('isNewPage', 'BOOLEAN')} AS isNewPage,
+       {_typed('isRobot', 'BOOLEAN')} AS isRobot, {_typed('isUnpatrolled', 'BOOLEAN')} AS isUnpatrolled,
+       {_text('namespace')} AS namespace, {_text('page')} AS page, {_text('pageURL')} AS pageURL,
+       TRY_CAST({_text('timestamp')} AS TIMESTAMPTZ) AS timestamp, {_text('url')} AS url,
+       {_text('user')} AS user, {_text('userURL')} AS userURL, {_text('wikipediaURL')} AS wikipediaURL,
+       {_text('wikipedia')} AS wikipedia
+FROM m
+"""
+
+SILVER_SQL = f"""
+SELECT wikipedia, isAnonymous, namespace, page, pageURL, geocoding,
+       date_trunc('second', timestamp) AS timestamp, user
+FROM ({BRONZE_SQL}) AS b
+"""
+
+FLATTEN_GEOCODING_SQL = f"""
+SELECT page, user, timestamp, geocoding.city AS city, geocoding.country AS country,
+       geocoding.countryCode2 AS countryCode2, geocoding.countryCode3 AS countryCode3,
+       geocoding.stateProvince AS stateProvince, geocoding.latitude AS latitude,
+       geocoding.longitude AS longitude
+FROM ({BRONZE_SQL}) AS b
+"""
+
+DROP_GEO_COORDINATES_SQL = f"""
+SELECT url, CASE WHEN geocoding IS NOT NULL THEN struct_pack(city := geocoding.city,
+         country := geocoding.country, countryCode2 := geocoding.countryCode2,
+         countryCode3 := geocoding.countryCode3, stateProvince := geocoding.stateProvince) END AS geocoding
+FROM ({BRONZE_SQL}) AS b
+"""
+
+ENRICH_WITH_COUNTRY_SQL = f"""
+SELECT s.page, s.user, s.timestamp, s.namespace, s.isAnonymous, s.geocoding.countryCode3 AS countryCode,
+       c.country AS country_name, c.continent
+FROM ({SILVER_SQL}) AS s
+LEFT JOIN country_codes c ON c.code3 = s.geocoding.countryCode3 AND s.geocoding.countryCode3 <> 'null'
+"""
+
+LOCAL_TIME_SQL = f"""
+SELECT page, timestamp AS utc_time, timezone('Europe/Warsaw', timestamp) AS local_time,
+       timezone('Europe/Warsaw', timezone('Europe/Warsaw', timestamp)) AS back_to_utc
+FROM ({SILVER_SQL}) AS s
+"""
+
+
 def enrich_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver edits with the country name and continent of their country code."""
     code = F.col("geocoding.countryCode3")
