@@ -59,6 +59,8 @@ CASES = [
     (retail.stock_code_lookup, retail.STOCK_CODE_LOOKUP_SQL),
     (retail.cluster_by_stock_code, retail.CLUSTERED_SQL),
     (retail.as_of, retail.READ_AS_OF_SQL),
+    (retail.history, retail.SNAPSHOT_HISTORY_SQL),
+    (retail.expire, retail.EXPIRE_SNAPSHOTS_SQL),
     (retail.country_revenue, retail.COUNTRY_REVENUE_SQL),
     (devices.daily_action_counts, devices.DAILY_ACTION_COUNTS_SQL),
     (edits.arrival_delay, edits.ARRIVAL_DELAY_SQL),

@@ -224,6 +224,22 @@ def build_snapshots(spark: SparkSession, data_dir: str, table: str | None = None
     return table
 
 
+_MERGED_ROWS_SQL = f"SELECT COUNT(*) FROM ({CUSTOMER_UPSERT_SQL}) AS merged"
+
+SNAPSHOT_HISTORY_SQL = f"""
+SELECT CAST(2 AS BIGINT) AS snapshot_id, TIMESTAMP '{SNAPSHOT_TIMES[2]}:00' AS snapshot_time,
+       'OPTIMIZE' AS operation, ({_MERGED_ROWS_SQL}) AS rows
+UNION ALL
+SELECT 1, TIMESTAMP '{SNAPSHOT_TIMES[1]}:00', 'MERGE', ({_MERGED_ROWS_SQL})
+UNION ALL
+SELECT 0, TIMESTAMP '{SNAPSHOT_TIMES[0]}:00', 'WRITE', (SELECT COUNT(*) FROM invoice_lines)
+ORDER BY snapshot_id DESC
+"""
+
+# With the default retention and reference time, only snapshot 0 is removed.
+EXPIRE_SNAPSHOTS_SQL = f"SELECT * FROM ({SNAPSHOT_HISTORY_SQL}) AS h WHERE snapshot_id > 0 ORDER BY snapshot_id DESC"
+
+
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version history of the snapshotted retail table, newest first."""
     return snapshot_history(spark, build_snapshots(spark, data_dir))
