@@ -118,9 +118,10 @@ def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int,
     by = list(by)
     df = _read(spark, src, schema)
     sizes = _sizes(df, by)
-    totals = sizes.agg(F.sum("bytes"), F.sum("files")).first()
+    totals = sizes.agg(F.sum("bytes"), F.sum("files"), F.max("bytes")).first()
     avg_file = (totals[0] or 0) / max(1, totals[1] or 0)
-    if avg_file < target_bytes / 4:
+    # A partition under twice the target becomes one file whatever its estimate.
+    if avg_file < target_bytes / 4 and (totals[2] or 0) >= 2 * target_bytes:
         stage = work_path(spark, "compaction_stage")
         # Staging files twice the target keep the per-row cost of the final,
         # smaller files at or above the staged estimate.
