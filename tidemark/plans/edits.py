@@ -45,10 +45,16 @@ def silver_refine(spark: SparkSession, data_dir: str, root: str | None = None) -
     return spark.read.schema(m.SILVER_SCHEMA).parquet(f"{root}/silver")
 
 
-def three_hop(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Messages -> bronze -> silver -> gold, each an incremental query; returns gold."""
+def three_hop(spark: SparkSession, data_dir: str, root: str | None = None,
+              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages -> bronze -> silver -> gold, each an incremental query; returns gold.
+
+    ``max_files_per_trigger`` bounds each bronze micro-batch when a large
+    backlog of message files is waiting.
+    """
     root = root or work_path(spark, "edits")
-    m.run_bronze(spark, messages_path(data_dir), f"{root}/bronze", f"{root}/_checkpoints/bronze")
+    m.run_bronze(spark, messages_path(data_dir), f"{root}/bronze", f"{root}/_checkpoints/bronze",
+                 max_files_per_trigger)
     m.run_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/_checkpoints/silver")
     m.run_gold(spark, f"{root}/silver", f"{root}/gold", f"{root}/_checkpoints/gold")
     return m.read_gold(spark, f"{root}/gold")
