@@ -140,3 +140,22 @@ def test_nested_field_and_json_column(spark):
     df = spark.createDataFrame([('{"g": {"c": "PL"}}',), ("not json",)], "v string")
     parsed = df.select(nested.parse_json_column("v", "g struct<c: string>").alias("j"))
     assert [r[0] for r in parsed.select(nested.nested_field("j", "g.c")).collect()] == ["PL", None]
+
+
+def test_vote_statistics_match_expanded_votes(spark):
+    import random
+    import statistics
+    rng = random.Random(7)
+    rows = []
+    for _ in range(300):
+        rows.append(tuple(None if rng.random() < 0.1 else rng.choice([0, 0, 1, 2, 3, 7, 40]) for _ in range(10)))
+    cols = ", ".join(f"votes_{k} int" for k in range(1, 11))
+    got = spark.createDataFrame(rows, cols).select(votes.vote_mean().alias("m"),
+                                                   votes.vote_median().alias("d")).collect()
+    for row, r in zip(rows, got):
+        expanded = [k for k, n in zip(range(1, 11), row) for _ in range(n or 0)]
+        if not expanded:
+            assert (r["m"], r["d"]) == (None, None)
+        else:
+            assert math.isclose(r["m"], statistics.fmean(expanded))
+            assert r["d"] == statistics.median(expanded)
