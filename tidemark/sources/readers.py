@@ -7,6 +7,7 @@ inference costs an extra pass over the input.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,7 +146,7 @@ def read_parquet(spark: SparkSession, path: str | Sequence[str],
 
 def read_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet") -> DataFrame:
     """A stored table by catalog name, by SQL query text, or by path (containing ``/``)."""
-    if name_or_path.lstrip()[:6].upper() in ("SELECT", "WITH ") or name_or_path.lstrip()[:5].upper() == "WITH ":
+    if re.match(r"\s*(SELECT|WITH)\s", name_or_path, re.IGNORECASE):
         return spark.sql(name_or_path)
     if "/" in name_or_path or ":" in name_or_path:
         return spark.read.format(fmt).load(name_or_path)
