@@ -64,3 +64,17 @@ def test_native_helpers_stay_in_the_jvm(spark, sf001):
     assert "ArrowEvalPython" not in native and "BatchEvalPython" not in native
     arrow = plan_text(df.select(udfs.square_udf("ProductID")), "simple")
     assert "ArrowEvalPython" in arrow
+
+
+def test_top_k_keeps_a_bounded_heap(spark, sf001):
+    plan = plan_text(pageviews.first_views(spark, sf001, 1000), "simple")
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_partitioned_landing_rebalances(spark, sf001, tmp_path):
+    from tidemark.sources.writers import write_partitioned
+    df = read_dataset(spark, sf001, "invoice_lines")
+    plan = plan_text(df.hint("rebalance", "Country"), "simple")
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    write_partitioned(df, str(tmp_path / "landed"), ["Country"])
+    assert spark.read.parquet(str(tmp_path / "landed")).count() == df.count()
