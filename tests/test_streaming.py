@@ -111,6 +111,10 @@ def test_enrich_flatten_drop_sample(spark, sf0001):
     dropped = edits.drop_geo_coordinates(spark, sf0001)
     assert [f.name for f in dropped.schema["geocoding"].dataType.fields] == [
         "city", "country", "countryCode2", "countryCode3", "stateProvince"]
-    assert edits.bronze_sample(spark, sf0001, 5).count() == 5
+    sample = edits.bronze_sample(spark, sf0001, 5)
+    assert sample.count() == 5
+    bronze = edits.bronze_batch(spark, sf0001).select("kafka_timestamp", "page", "user")
+    assert sample.exceptAll(bronze).count() == 0
+    assert edits.bronze_sample(spark, sf0001, 10**9).count() == bronze.count()
     local = edits.local_time(spark, sf0001)
     assert local.where(F.col("utc_time") != F.col("back_to_utc")).count() == 0
