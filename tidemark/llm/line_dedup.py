@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidemark.llm import membership
 from tidemark.llm.tables import ROW_KEY, row_key, saved, table
 
 #: Shorter lines (in characters without outer white space) always stay.
@@ -54,18 +55,19 @@ def _variants(texts: DataFrame) -> DataFrame:
     A line's hash combines those of its words at their places, so a variant
     costs the same in a line of any length.
     """
-    line = Window.partitionBy("hash", "first")
+    line = Window.partitionBy("place")
     before, after = (line.orderBy("i").rowsBetween(*rows) for rows in (
         (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)))
-    words = (texts.select("hash", "first", F.posexplode(F.split("line", " ")).alias("i", "word"))
-             .withColumns({"here": F.xxhash64("i", "word"), "moved": F.xxhash64(F.col("i") - 1, "word")})
+    words = (texts.select("place", "line").repartition("place")
+             .select("place", F.posexplode(F.split("line", " ")).alias("i", "word"))
+             .select("place", "i", F.xxhash64("i", "word").alias("here"), F.xxhash64(F.col("i") - 1, "word").alias("moved"))
              .withColumns({"whole": F.bit_xor("here").over(line),
                            "longer": F.coalesce(F.bit_xor("here").over(before), F.lit(0)).bitwiseXOR(
                                F.coalesce(F.bit_xor("moved").over(after), F.lit(0)))}))
     replaced = F.xxhash64(F.col("whole").bitwiseXOR(F.col("here")), "i")
-    return (words.select("hash", "first", "i", F.explode(F.create_map(
-        F.lit("whole"), "whole", F.lit("longer"), "longer", F.lit("equal"), replaced)).alias("kind", "key"))
-        .where("kind <> 'whole' or i = 0").drop("i"))
+    return (words.select("place", "i", F.explode(F.create_map(
+        F.lit("w"), "whole", F.lit("l"), "longer", F.lit("e"), replaced)).alias("kind", "key"))
+        .where("kind <> 'w' or i = 0").drop("i"))
 
 
 def _one_edit_apart(a: Column, b: Column) -> Column:
@@ -79,22 +81,25 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
 def _near_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """Hashes of lines that are one word edit away from an earlier line."""
     keys = distinct.select("hash", F.explode("halves").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("key")
-    candidates = keys.join(shared, "key").select("hash").distinct().join(distinct.select("hash", "first"), "hash")
-    texts = saved(lines.join(candidates, "hash").where(F.col("at") == F.col("first"))
-                  .groupBy("hash", "first").agg(F.min("line").alias("line")), "line-candidates")
-    variants, words = _variants(texts), F.split("line", " ")
-    line = F.struct("first", "hash")
-    groups = (variants.groupBy("key").agg(
-        *(F.min(F.when(F.col("kind") == kind, line)).alias(kind) for kind in ("whole", "longer", "equal")),
-        F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").drop("low", "high"))
-    earliest = (F.when(F.col("kind") == "whole", F.col("longer")).when(F.col("kind") == "longer", F.col("whole"))
-                .otherwise(F.col("equal")))
-    pairs = (variants.join(groups, "key").select("hash", "first", earliest.alias("match")).where(F.col("match.first") < F.col("first"))
-             .groupBy("hash").agg(F.min("match").alias("match")).select("hash", F.col("match.hash").alias("other")))
-    own, other = texts.select("hash", words.alias("a")), texts.select(F.col("hash").alias("other"), words.alias("b"))
-    verified = pairs.join(own, "hash").join(other, "other").where(_one_edit_apart(F.col("a"), F.col("b")))
-    return verified.where(F.least(F.size("a"), F.size("b")) >= MIN_WORDS - 1).select("hash")
+    shared = saved(keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+                   .where("low <> high").select("key"), "shared-halves")
+    candidates = saved(membership.with_possible(keys, "key", shared).join(shared, "key").select("hash").distinct(), "near-lines")
+    firsts = membership.with_possible(distinct.select("hash", "first"), "hash", candidates).join(candidates, "hash")
+    texts = (membership.with_possible(lines, "hash", candidates).join(firsts, "hash").where(F.col("at") == F.col("first"))
+             .groupBy("hash", "first").agg(F.min("line").alias("line")).orderBy("first", "hash"))
+    texts = saved(texts.select("hash", "line", F.monotonically_increasing_id().alias("place")), "near-line-texts")  # in corpus order
+
+    variants = _variants(texts)
+    groups = saved(variants.groupBy("key").agg(
+        *(F.min(F.when(F.col("kind") == kind, F.col("place"))).alias(kind) for kind in ("w", "l", "e")),
+        F.min("place").alias("low"), F.max("place").alias("high")).where("low <> high").drop("low", "high"), "equal-variants")
+    earliest = F.when(F.col("kind") == "w", F.col("l")).when(F.col("kind") == "l", F.col("w")).otherwise(F.col("e"))
+    pairs = (membership.with_possible(variants, "key", groups).join(groups, "key").select("place", earliest.alias("other"))
+             .where("other < place").groupBy("place").agg(F.min("other").alias("other")))
+    words = F.split("line", " ")
+    own, other = texts.select("place", "hash", words.alias("a")), texts.select(F.col("place").alias("other"), words.alias("b"))
+    return (pairs.join(own, "place").join(other, "other").where(_one_edit_apart(F.col("a"), F.col("b")))
+            .where(F.least(F.size("a"), F.size("b")) >= MIN_WORDS - 1).select("hash"))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
