@@ -40,7 +40,7 @@ def components(spark, rows, size, percent):
     return sorted((tuple(r) for r in found.collect()), key=repr)
 
 
-@pytest.mark.parametrize("size, percent, share", [(3, 90, 1 / 50_000), (5, 80, 1 / 50_000), (3, 90, 1 / 60), (3, 80, 2)])
+@pytest.mark.parametrize("size, percent, share", [(3, 90, 3e-6), (5, 80, 3e-6), (3, 90, 1 / 1000), (3, 80, 2)])
 def test_edited_copies(spark, monkeypatch, size, percent, share):
     monkeypatch.setattr(ngram_join, "FREQUENT", share)
     random.seed(size * percent)

@@ -1,7 +1,6 @@
 """Link documents whose sets of word shingles have a high Jaccard similarity.
 
-Shingles have one global order, in which those made of frequent words come
-last.  Two similar sets must agree early in that order, so only a prefix of
+Shingles have one global order, in which frequent ones come last.  Two similar sets must agree early in that order, so only a prefix of
 each set is indexed: rare shingles as they are, and frequent ones, of which many
 sets have some, as pairs.  As a pair says less about what is missing, frequent
 shingles are dealt into classes, and the prefix is extended until its shingles
@@ -11,6 +10,9 @@ Documents with the same set are one node.  Nodes that share an index key are
 first compared with one of them, which connects groups of copies without
 comparing all their members; nodes of a key that are still apart are then
 compared with each other, so no link between components is missed.
+
+Before two sets are compared, the sizes of 64 parts of them are: these bound
+what the sets can share, and tell most unlike documents with a common passage apart.
 """
 
 from __future__ import annotations
@@ -26,38 +28,44 @@ from tidemark.llm import membership, spans
 from tidemark.llm.components import components
 from tidemark.llm.tables import ROW_KEY, row_key, saved, table
 
-#: A word is frequent from this share of all words on; there can be no more than its inverse.
-FREQUENT = 1 / 50_000
-_CELLS = 1 << 20
+#: A shingle is frequent from this share of all shingles on; there can be no more than its inverse.
+FREQUENT = 3e-6
+_CELL_BITS = 22
 _FREQUENT_BIT = np.uint64(1 << 63)
+_PARTS = 64
+_FULL = 65_535
 #: Sets with so many shingles get one more class of frequent shingles.
 _PER_CLASS = 64
 
 
-def _frequent_words(documents: DataFrame) -> np.ndarray:
-    """Marks cells of word hashes that hold a frequent word; a fixed-size array."""
+def _frequent_cells(documents: DataFrame, text: str, size: int) -> np.ndarray:
+    """Marks the cells of shingle hashes that hold a frequent shingle; a fixed-size array."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_CELLS, np.int64)
+        counts, total = np.zeros(1 << _CELL_BITS, np.int32), 0
         for batch in batches:
             for chunk in spans.chunks(batch.column(0)):
-                counts += np.bincount(spans.words(chunk, spans.NOT_SPACE).hash >> np.uint64(44), minlength=_CELLS)
-        often = np.flatnonzero(counts > counts.sum() * FREQUENT / 2)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(often, -1)), pa.array(np.append(counts[often], counts.sum()))], ["cell", "n"])
+                grams = spans.gram_hashes(spans.words(chunk, spans.NOT_SPACE).hash, size)
+                np.add.at(counts, _cell(grams), 1)
+                total += len(grams)
+        often = np.flatnonzero(counts > total * FREQUENT / 2)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(often, -1)), pa.array(np.append(counts[often], total).astype(np.int64))], ["cell", "n"])
 
-    counted = saved(documents.select("text").mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")), "frequent-words")
+    counted = saved(documents.select(text).mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")), "frequent-shingles")
     total = (counted.where("cell = -1").first() or {"n": 0})["n"]
-    marks = np.zeros(_CELLS, bool)
-    marks[[r["cell"] for r in counted.where((F.col("cell") >= 0) & (F.col("n") > total * FREQUENT)).collect()]] = True
+    marks = np.zeros(1 << _CELL_BITS, bool)
+    marks[counted.where((F.col("cell") >= 0) & (F.col("n") > total * FREQUENT)).select("cell").toPandas()["cell"].to_numpy(np.int64)] = True
     return marks
 
 
+def _cell(grams: np.ndarray) -> np.ndarray:
+    return (grams >> np.uint64(63 - _CELL_BITS)).astype(np.int64) & (1 << _CELL_BITS) - 1
+
+
 def _sets(chunk: spans.Chunk, size: int, frequent: np.ndarray) -> Iterator[np.ndarray]:
     """The sorted shingles of each text; frequent ones have the highest bit set."""
     words = spans.words(chunk, spans.NOT_SPACE)
-    grams = spans.gram_hashes(words.hash, size) >> np.uint64(1)
-    common = frequent[words.hash >> np.uint64(44)]
-    if len(grams):
-        grams |= _FREQUENT_BIT * np.lib.stride_tricks.sliding_window_view(common, size).all(axis=1).astype(np.uint64)
+    grams = spans.gram_hashes(words.hash, size)
+    grams = grams >> np.uint64(1) | frequent[_cell(grams)].astype(np.uint64) << np.uint64(63)
     for first, last in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
         if last - first >= size:
             yield np.unique(grams[first:last - size + 1])
@@ -94,24 +102,31 @@ def _index_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(keys))
 
 
+def _part_sizes(shingles: np.ndarray) -> bytes:
+    counts = np.bincount((shingles % np.uint64(_PARTS)).astype(np.int64), minlength=_PARTS)
+    return np.minimum(counts, _FULL).astype(np.uint16).tobytes()
+
+
 def _described(documents: DataFrame, doc_id: str, text: str, size: int, percent: int, frequent) -> DataFrame:
-    """(id, n_shingles, node, keys) per row; node is NULL for an empty set."""
+    """(id, n_shingles, node, parts, keys) per row; node is NULL for an empty set."""
     id_type = documents.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in spans.chunks(batch.column(1)):
-                counts, nodes, keys = [], [], []
+                counts, nodes, parts, keys = [], [], [], []
                 for own in _sets(chunk, size, frequent.value):
                     counts.append(len(own))
                     nodes.append(_node(own) if len(own) else None)
+                    parts.append(_part_sizes(own))
                     keys.append(_index_keys(own, percent) if len(own) else own)
                 bounds = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first, len(counts)), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
-                     pa.ListArray.from_arrays(bounds, np.concatenate(keys).view(np.int64))], ["id", "n_shingles", "node", "keys"])
+                     pa.array(parts, pa.binary()), pa.ListArray.from_arrays(bounds, np.concatenate(keys).view(np.int64))],
+                    ["id", "n_shingles", "node", "parts", "keys"])
 
-    return documents.select(doc_id, text).mapInArrow(run, f"id {id_type}, n_shingles bigint, node bigint, keys array<bigint>")
+    return documents.select(doc_id, text).mapInArrow(run, f"id {id_type}, n_shingles bigint, node bigint, parts binary, keys array<bigint>")
 
 
 def _sets_of(documents: DataFrame, text: str, size: int, frequent, nodes: DataFrame) -> DataFrame:
@@ -132,8 +147,24 @@ def _sets_of(documents: DataFrame, text: str, size: int, frequent, nodes: DataFr
     return saved(sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _joined(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """(a, b) pairs with the value of each node."""
+    value = lambda node: values.select(F.col("node").alias(node), F.col(column).alias(f"of_{node}"))
+    return pairs.join(value("a"), "a").join(value("b"), "b").select("a", "b", "of_a", "of_b")
+
+
+def _linked(pairs: DataFrame, nodes: DataFrame, sets_of, percent: int) -> DataFrame:
     """Those of the (a, b) pairs whose sets are similar."""
+    def may_be(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, _PARTS).astype(np.int64) for c in batch.columns[2:])
+            both, all_of = np.minimum(a, b).sum(1), (a + b).sum(1)
+            keep = (100 * both >= percent * (all_of - both)) | (a == _FULL).any(1) | (b == _FULL).any(1)
+            yield batch.select([0, 1]).filter(pa.array(keep))
+
+    pairs = saved(_joined(pairs, nodes, "parts").mapInArrow(may_be, "a bigint, b bigint"), "candidate-pairs")
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -143,9 +174,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    joined = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-              .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    return saved(joined.select("a", "b", "of_a", "of_b").mapInArrow(run, "a bigint, b bigint"), "similar-pairs")
+    return saved(_joined(pairs, sets, "shingles").mapInArrow(run, "a bigint, b bigint"), "similar-pairs")
 
 
 def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,17 +187,17 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80,
     included.  NULL and empty texts are linked with nothing.  NULL ids count only
     where a component has no other.
     """
-    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_words(documents.select(F.col(text).alias("text"))))
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_cells(documents, text, shingle))
     rows = saved(_described(documents, doc_id, text, shingle, percent, frequent), "shingle-prefixes")
-    nodes = rows.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("id"), F.max("n_shingles").alias("n"), F.first("keys").alias("keys"))
+    nodes = saved(rows.where("node is not null").groupBy("node").agg(
+        F.min("id").alias("id"), F.max("n_shingles").alias("n"), F.first("parts").alias("parts"), F.first("keys").alias("keys")), "shingle-nodes")
+    sets_of = lambda wanted: _sets_of(documents, text, shingle, frequent, wanted)
     entries = nodes.select("node", "n", F.explode("keys").alias("key"))
     shared = saved(entries.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
                    .where("hub <> last").select("key", "hub"), "shared-keys")
     members = saved(membership.with_possible(entries, "key", shared).join(shared, "key"), "key-members")
-    sets = _sets_of(documents, text, shingle, frequent, members.select("node").distinct())
 
-    links = _linked(members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent)
+    links = _linked(members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), nodes, sets_of, percent)
     roots = saved(components(links), "first-components")
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
@@ -176,7 +205,7 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80,
     other = placed.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
     pairs = (placed.withColumnRenamed("node", "a").join(other, "key").where(
         (F.col("root") < F.col("root_b")) & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))).select("a", "b").distinct())
-    more = _linked(pairs, sets, percent)
+    more = _linked(pairs, nodes, sets_of, percent)
 
     roots = saved(components(links.unionAll(more)), "components")
     smallest = roots.join(rows.where("id is not null").groupBy("node").agg(F.min("id").alias("id")), "node").groupBy("root").agg(F.min("id").alias("least"))
