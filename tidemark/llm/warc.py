@@ -136,7 +136,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows, arrow)
 
-    return splits.repartition("path", "start").mapInArrow(run, schema)
+    n = archives.agg(F.sum(F.ceil(F.col("size") / split_bytes))).first()[0] or 1
+    return splits.repartition(int(n), "path", "start").mapInArrow(run, schema)
 
 
 def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
