@@ -19,22 +19,28 @@ def parse_json_column(c: ColumnOrName, schema: DataType | str, options: dict | N
     Anything that is not one complete JSON value of the schema's shape gives
     NULL fields; fields missing from the JSON or JSON ``null`` are NULL.
     """
-    return F.from_json(_col(c).cast("string"), schema, options or {})
+    if isinstance(schema, str) and not schema.upper().startswith("STRUCT<"):
+        schema = StructType.fromDDL(schema)
+    # A JSON parser stops after the first value; inside an array, anything behind it shows.
+    wrapped = F.concat(F.lit("["), _col(c).cast("string"), F.lit("]"))
+    parsed = F.from_json(wrapped, ArrayType(schema) if isinstance(schema, DataType) else f"ARRAY<{schema}>", options or {})
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def parse_json_records(df: DataFrame, col: str, schema: StructType | str | None = None) -> DataFrame:
     """JSON text column to rows: an object gives one row, an array one row per element.
 
-    ``schema`` describes one record.  Without it, the record schema is taken
-    from the first non-NULL value of the column.
+    ``schema`` describes one record.  Without it, the record schema covers
+    the fields of all values of the column.
     """
     c = F.col(col)
     if schema is None:
-        sample = df.where(c.isNotNull()).select(c).first()
-        if sample is None:
-            raise ValueError(f"column {col!r} holds no JSON to infer a schema from")
-        ddl = df.sparkSession.range(1).select(F.schema_of_json(F.lit(sample[0]))).first()[0]
-        schema = ddl[len("ARRAY<"):-1] if ddl.startswith("ARRAY<") else ddl
+        # One array per value, so that objects and arrays of objects give the same schema.
+        record = F.when(F.ltrim(c).startswith("["), c).otherwise(F.concat(F.lit("["), c, F.lit("]")))
+        ddl = df.agg(F.schema_of_variant_agg(F.try_parse_json(record))).first()[0].replace("OBJECT<", "STRUCT<")
+        if not ddl.startswith("ARRAY<STRUCT<"):
+            raise ValueError(f"column {col!r} holds no JSON objects to infer a schema from")
+        schema = ddl[len("ARRAY<"):-1]
     if isinstance(schema, str) and not schema.upper().startswith("STRUCT<"):
         schema = StructType.fromDDL(schema)
     if isinstance(schema, StructType):

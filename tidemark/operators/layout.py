@@ -72,7 +72,8 @@ def _write_sized(df: DataFrame, dst: str, target_bytes: float, by: list[str], si
     est_files = F.greatest(F.lit(1.0), F.col("bytes") / F.lit(float(target_bytes)))
     margin = F.lit(1.0) + F.lit(4.0) / F.sqrt(F.greatest(F.lit(1.0), F.col("rows") / est_files))
     files = F.floor(F.col("bytes") / (F.lit(float(target_bytes)) * margin))
-    plan = sizes.select(*by, F.greatest(F.lit(1), files).cast("long").alias("__files"))
+    most = F.col("most_files" if "most_files" in sizes.columns else "files")
+    plan = sizes.select(*by, F.greatest(F.lit(1), F.least(files, most)).cast("long").alias("__files"))
     total_files = plan.agg(F.sum("__files")).first()[0] or 1
     if by:
         side = broadcast_if_small(plan.select(*[F.col(c).alias(f"__p_{c}") for c in by], "__files"),
@@ -96,6 +97,13 @@ def _sizes(df: DataFrame, by: list[str]) -> DataFrame:
     return partition_sizes(df.withColumn("__all", F.lit(0)), ["__all"]).drop("__all")
 
 
+def _with_most_files(sizes: DataFrame, source_sizes: DataFrame, by: list[str]) -> DataFrame:
+    """Sizes of staged partitions, with the number of files that each had in the source."""
+    before = source_sizes.select(*[F.col(c).alias(f"__b_{c}") for c in by], F.col("files").alias("most_files"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__b_{c}")) for c in by] or [F.lit(True)])
+    return sizes.join(before, same).drop(*[f"__b_{c}" for c in by])
+
+
 # Written files are sized for this much more than the target, so that small
 # differences in compression still leave every file at or above the target.
 SIZE_MARGIN = 1.1
@@ -107,7 +115,7 @@ def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int,
 
     A partition of ``b`` bytes gets ``max(1, floor(b / target_bytes))`` files,
     so each written file holds at least ``target_bytes`` or the partition is
-    one file.  Rows go to a file by a hash of their content, which spreads a
+    one file; it never gets more files than it had.  Rows go to a file by a hash of their content, which spreads a
     large partition over several tasks.  Small files carry a large fixed
     overhead, so when the source files average under a quarter of the target
     the rows are first merged into a staging copy (files of about twice the
@@ -127,7 +135,7 @@ def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int,
         # smaller files at or above the staged estimate.
         _write_sized(df, stage, target_bytes * 2, by, sizes)
         df = _read(spark, stage, schema)
-        sizes = _sizes(df, by)
+        sizes = _with_most_files(_sizes(df, by), sizes, by)
     _write_sized(df, dst, target_bytes * SIZE_MARGIN, by, sizes)
     return _read(spark, dst, schema)
 

@@ -23,7 +23,10 @@ DEFAULT_RETAIN_HOURS = 168
 
 def append_snapshot(df: DataFrame, table: str, snapshot_id: int,
                     snapshot_time: str | _dt.datetime, operation: str) -> None:
-    """Append ``df`` whole as state ``snapshot_id`` of the managed table ``table``."""
+    """Append ``df`` whole as state ``snapshot_id`` of the managed table ``table``; ids are used once."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table) and int(snapshot_id) in snapshot_ids(spark, table):
+        raise ValueError(f"snapshot {snapshot_id} of {table} exists")
     t = as_utc_instant(snapshot_time)
     (df.withColumns({
         "snapshot_time": F.timestamp_seconds(F.lit(int(t.timestamp()))),

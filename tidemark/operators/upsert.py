@@ -26,7 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import broadcast_if_small, ensure_checkpoint_dir
+from tidemark.session import broadcast_if_small, ensure_checkpoint_dir, is_small
 
 # Largest change set (rows) that is broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -55,15 +55,16 @@ def conform_source(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def _update_matched(target: DataFrame, changes: DataFrame, keys: list[str],
-                    update_cols: Sequence[str], max_broadcast_rows: int) -> DataFrame:
+                    update_cols: Sequence[str], max_broadcast_rows: int, small: bool | None = None) -> DataFrame:
     """Target rows with ``update_cols`` replaced where ``changes`` (one row per key) matches.
 
     A marker column tells a match apart from an update to NULL.
     """
     renamed = changes.select(*keys, *[F.col(c).alias(f"__new_{c}") for c in update_cols],
                              F.lit(True).alias("__matched"))
-    small = broadcast_if_small(renamed, max_broadcast_rows)
-    if small is renamed:
+    if small is None:
+        small = is_small(changes, max_broadcast_rows)
+    if not small:
         # Shuffle join: keep NULL keys out of it so they cannot pile up in one task.
         present = _all_present(keys)
         joined = target.where(present).join(renamed, keys, "left")
@@ -72,7 +73,7 @@ def _update_matched(target: DataFrame, changes: DataFrame, keys: list[str],
             F.lit(None).cast("boolean").alias("__matched"))
         joined = joined.unionByName(passthrough)
     else:
-        joined = target.join(small, keys, "left")
+        joined = target.join(F.broadcast(renamed), keys, "left")
     return joined.select(*[
         F.when(F.col("__matched"), F.col(f"__new_{c}")).otherwise(F.col(c)).alias(c)
         if c in update_cols else F.col(c)
@@ -100,7 +101,9 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str],
         per_key = per_key.checkpoint(eager=True)
     # Only the target's key column is scanned here, and only keys that occur
     # in the source survive the semi join before the count.
-    source_keys = broadcast_if_small(per_key.select(*keys), max_broadcast_rows)
+    small = is_small(per_key, max_broadcast_rows)  # holds for every part of it below as well
+    side = F.broadcast if small else lambda df: df
+    source_keys = side(per_key.select(*keys))
     target_counts = (target.where(present).select(*keys)
                      .join(source_keys, keys, "left_semi")
                      .groupBy(*keys).agg(F.count(F.lit(1)).alias("__n_tgt")))
@@ -111,9 +114,9 @@ def merge(target: DataFrame, source: DataFrame, on: str | Sequence[str],
     conflicts = stats.where(F.col("__n_src") >= 2).select(
         *keys, F.col("__n_src").alias("source_rows"), F.col("__n_tgt").alias("target_rows"))
     applied = stats.where(F.col("__n_src") == 1).select(*keys, *update_cols)
-    updated = _update_matched(target, applied, keys, update_cols, max_broadcast_rows)
-    matched_keys = broadcast_if_small(stats.select(*keys), max_broadcast_rows)
-    inserted = src.join(matched_keys, keys, "left_anti")
+    updated = _update_matched(target, applied, keys, update_cols, max_broadcast_rows, small)
+    # A NULL key matches nothing, so such rows skip the join and cannot pile up in one task.
+    inserted = src.where(present).join(side(stats.select(*keys)), keys, "left_anti").unionByName(src.where(~present))
     rejected = src.join(conflicts.select(*keys), keys, "left_semi")
     return MergeResult(updated.unionByName(inserted), rejected, conflicts)
 

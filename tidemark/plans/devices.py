@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,8 +95,12 @@ def correct_device(events: DataFrame, device: int, day: str | _dt.date, action:
 
 def device_correction(spark: SparkSession, data_dir: str, device: int = 485,
                       day: str = "2026-03-10", action: str = "Close",
-                      table: str = "device_events_corrected") -> DataFrame:
-    """Correct one device's action, save the result as a managed table and return it."""
+                      table: str | None = None) -> DataFrame:
+    """Correct one device's action, save the result as a managed table and return it.
+
+    Without a name, each call gets a table of its own, so earlier results stay readable.
+    """
+    table = table or f"device_events_corrected_{uuid.uuid4().hex[:12]}"
     corrected = correct_device(read_dataset(spark, data_dir, "device_events"), device, day, action)
     corrected.write.mode("overwrite").saveAsTable(table)
     log.info("device %s now has %d rows with action %r in %s",

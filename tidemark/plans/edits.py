@@ -17,7 +17,8 @@ from tidemark.streaming import medallion as m
 
 def messages_path(data_dir: str) -> str:
     """The message files of a data folder, as a path a file stream can watch."""
-    return f"{data_dir.rstrip('/')}/edit_messages.parquet*"
+    # A file stream wants a folder or a pattern; this one matches the table's own name only.
+    return f"{data_dir.rstrip('/')}/edit_messages.parque[t]"
 
 
 def bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +50,16 @@ def three_hop(spark: SparkSession, data_dir: str, root: str | None = None,
               max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages -> bronze -> silver -> gold, each an incremental query; returns gold.
 
-    ``max_files_per_trigger`` bounds each bronze micro-batch when a large
-    backlog of message files is waiting.
+    ``max_files_per_trigger`` bounds the micro-batches of every hop when a
+    large backlog of files is waiting.
     """
     root = root or work_path(spark, "edits")
     m.run_bronze(spark, messages_path(data_dir), f"{root}/bronze", f"{root}/_checkpoints/bronze",
                  max_files_per_trigger)
-    m.run_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/_checkpoints/silver")
-    m.run_gold(spark, f"{root}/silver", f"{root}/gold", f"{root}/_checkpoints/gold")
+    m.run_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/_checkpoints/silver",
+                 max_files_per_trigger)
+    m.run_gold(spark, f"{root}/silver", f"{root}/gold", f"{root}/_checkpoints/gold",
+               max_files_per_trigger)
     return m.read_gold(spark, f"{root}/gold")
 
 
@@ -79,12 +82,14 @@ def lambda_country_totals(spark: SparkSession, data_dir: str,
     batch = m.country_counts(m.to_silver(m.to_bronze(history)))
     live = m.stream_messages(spark, messages_path(data_dir)).where(
         F.col("timestamp").isNull() | (F.col("timestamp") >= c))
-    # An empty speed view first, so the serving view exists even if no newer message arrives.
-    spark.createDataFrame([], m.GOLD_SCHEMA).write.mode("overwrite").parquet(f"{root}/speed")
+    # Each cut-off has its own speed view, which a later run continues.  It starts
+    # empty, so the serving view exists even if no newer message arrives.
+    speed_path = f"{root}/speed-{as_utc_instant(cutoff):%Y%m%dT%H%M%S%f}"
+    spark.createDataFrame([], m.GOLD_SCHEMA).write.mode("ignore").parquet(speed_path)
     q = m.persist_gold(m.country_counts(m.to_silver(m.to_bronze(live))),
-                       f"{root}/speed", f"{root}/_checkpoints/speed")
+                       speed_path, f"{speed_path}-checkpoint")
     q.awaitTermination()
-    speed = spark.read.schema(m.GOLD_SCHEMA).parquet(f"{root}/speed")
+    speed = spark.read.schema(m.GOLD_SCHEMA).parquet(speed_path)
     m.sum_totals(batch, speed).write.mode("overwrite").parquet(f"{root}/serving")
     return m.read_gold(spark, f"{root}/serving")
 

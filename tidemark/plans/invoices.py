@@ -36,7 +36,9 @@ FROM b
 def date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice date text to timestamp, epoch seconds, day and normalized text (NULL if unfit)."""
     lines = read_dataset(spark, data_dir, "invoice_lines")
-    t = parse_timestamp("InvoiceDate", INVOICE_DATE_FORMAT)
+    # The format alone would also take more digits than a month, day or hour has.
+    fits = F.col("InvoiceDate").rlike(r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$")
+    t = F.when(fits, parse_timestamp("InvoiceDate", INVOICE_DATE_FORMAT))
     return lines.select("InvoiceNo", "InvoiceDate", t.alias("invoice_time"),
                         F.unix_seconds(t).alias("invoice_epoch"), F.to_date(t).alias("invoice_day"),
                         F.date_format(t, "yyyy-MM-dd HH:mm").alias("invoice_text"))

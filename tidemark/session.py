@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,19 +47,30 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows.
+# A broadcast side is held by the driver and by every executor.
+MAX_BROADCAST_BYTES = 64 << 20
 
-    Only ``limit + 1`` rows are ever counted, so the check stays cheap even
-    when the answer is no.
+
+def is_small(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
+
+    One aggregate of partial sums; no rows travel, whatever the size of ``df``.
     """
-    return df.limit(limit + 1).count() <= limit
+    width = F.lit(8 * len(df.columns))
+    for field in df.schema.fields:
+        column = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            width += F.coalesce(F.octet_length(column), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            width += F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0))
+    rows, size = df.agg(F.count(F.lit(1)), F.sum(width.cast("long"))).first()
+    return rows <= max_rows and (size or 0) <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+    """Mark ``df`` for broadcast only after measuring its rows and bytes.
 
-    Beyond the bound the plan keeps a shuffle join, which adaptive execution
+    Beyond the bounds the plan keeps a shuffle join, which adaptive execution
     can still split when a key is skewed.
     """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    return F.broadcast(df) if is_small(df, max_rows) else df

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -49,11 +49,10 @@ def with_corrupt_column(schema: StructType | str, name: str = CORRUPT_COLUMN) ->
     return StructType(list(s.fields) + [StructField(name, StringType(), True)])
 
 
-def _parse_every_column(spark: SparkSession) -> None:
-    # With CSV column pruning, a query reading some columns never sees a
-    # malformed line's extra or missing fields, so the mode would let it
-    # through.  Parsing every column makes the mode hold for every query.
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
+# With CSV column pruning, a query reading some columns never sees a malformed
+# line's extra or missing fields, so the mode would let it through.  Parsing
+# every column makes the mode hold for every query.
+_EVERY_COLUMN = {"columnPruning": "false"}
 
 
 def read_csv_permissive(spark: SparkSession, path: str | Sequence[str], schema: StructType | str,
@@ -62,13 +61,11 @@ def read_csv_permissive(spark: SparkSession, path: str | Sequence[str], schema:
 
     A line is malformed when its field count differs from the schema or a
     value does not fit its type.  Spark only detects malformed lines in the
-    columns a query parses, so the session is set to parse every column of
-    CSV scans.  A query may not select the corrupt column alone from the
+    columns a query parses, so this scan always parses every column.  A query may not select the corrupt column alone from the
     raw files; save or cache the parsed rows first.
     """
-    _parse_every_column(spark)
     return read_csv_typed(spark, path, with_corrupt_column(schema, corrupt_column),
-                          mode="PERMISSIVE", columnNameOfCorruptRecord=corrupt_column, **options)
+                          mode="PERMISSIVE", columnNameOfCorruptRecord=corrupt_column, **_EVERY_COLUMN, **options)
 
 
 def read_csv_drop_malformed(spark: SparkSession, path: str | Sequence[str],
@@ -90,8 +87,7 @@ def read_csv_drop_malformed(spark: SparkSession, path: str | Sequence[str],
 def read_csv_failfast(spark: SparkSession, path: str | Sequence[str], schema: StructType | str,
                       **options) -> DataFrame:
     """Fail the job at the first malformed line (when the data is read)."""
-    _parse_every_column(spark)
-    return read_csv_typed(spark, path, schema, mode="FAILFAST", **options)
+    return read_csv_typed(spark, path, schema, mode="FAILFAST", **_EVERY_COLUMN, **options)
 
 
 def validate_fully(df: DataFrame) -> DataFrame:
@@ -104,22 +100,21 @@ def validate_fully(df: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_records(spark: SparkSession, path: str | Sequence[str],
-                           schema: StructType | str, bad_path: str, **options) -> DataFrame:
+                           schema: StructType | str, bad_path: str, file_name: Column | None = None,
+                           **options) -> DataFrame:
     """Write rejected lines with their file to ``bad_path`` and return the good rows.
 
-    The permissive scan is written once to a staging table under
-    ``bad_path`` so that good and rejected rows come from the same parse.
+    ``file_name`` names the source file, by default the last part of its path.
+    Good rows are read from the source again, so only rejected lines are copied.
     """
     s = _schema(schema)
-    staged = f"{bad_path.rstrip('/')}/_parsed"
+    name = F.col("_metadata.file_name") if file_name is None else file_name
+    every_column = F.xxhash64(*[F.col(c) for c in s.fieldNames()]) >= F.lit(-(2 ** 63))
     (read_csv_permissive(spark, path, s, **options)
-     .withColumn("file_name", F.col("_metadata.file_name"))
-     .write.mode("errorifexists").parquet(staged))
-    parsed = spark.read.parquet(staged)
-    (parsed.where(F.col(CORRUPT_COLUMN).isNotNull())
-     .select("file_name", F.col(CORRUPT_COLUMN).alias("line"))
+     .where(F.col(CORRUPT_COLUMN).isNotNull() & every_column)
+     .select(name.alias("file_name"), F.col(CORRUPT_COLUMN).alias("line"))
      .write.mode("errorifexists").parquet(f"{bad_path.rstrip('/')}/rejected"))
-    return parsed.where(F.col(CORRUPT_COLUMN).isNull()).select(*s.fieldNames())
+    return read_csv_drop_malformed(spark, path, s, **options)
 
 
 def read_json_multiline(spark: SparkSession, path: str | Sequence[str],

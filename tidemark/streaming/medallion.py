@@ -78,19 +78,19 @@ GOLD_SCHEMA = StructType([StructField("countryCode", StringType()),
 JSON_OPTIONS = {"mode": "PERMISSIVE"}
 
 
-def stream_messages(spark: SparkSession, path: str, fmt: str = "parquet",
+def stream_messages(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
                     max_files_per_trigger: int | None = None, **options) -> DataFrame:
     """Messages (binary ``value``, broker ``timestamp``) as a stream.
 
     Here the broker is a folder of message files; a Kafka source has the
-    same columns and plugs in with ``fmt='kafka'``.
+    same columns and plugs in with ``fmt='kafka'`` and its options, without a path.
     """
     reader = spark.readStream.format(fmt).options(**options)
     if fmt != "kafka":
         reader = reader.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    return reader.load(path) if path else reader.load()
 
 
 def to_bronze(messages: DataFrame) -> DataFrame:
@@ -198,15 +198,17 @@ def run_bronze(spark: SparkSession, messages_path: str, bronze_path: str, checkp
     q.awaitTermination()
 
 
-def run_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str) -> None:
+def run_silver(spark: SparkSession, bronze_path: str, silver_path: str, checkpoint: str,
+               max_files_per_trigger: int | None = None) -> None:
     """One incremental run of the silver hop over new bronze files."""
-    q = append_stream(to_silver(stream_table(spark, bronze_path, BRONZE_SCHEMA)), silver_path, checkpoint)
+    q = append_stream(to_silver(stream_table(spark, bronze_path, BRONZE_SCHEMA, max_files_per_trigger)), silver_path, checkpoint)
     q.awaitTermination()
 
 
-def run_gold(spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str) -> None:
+def run_gold(spark: SparkSession, silver_path: str, gold_path: str, checkpoint: str,
+             max_files_per_trigger: int | None = None) -> None:
     """One incremental run of the gold hop; counts resume from the checkpointed state."""
-    q = persist_gold(country_counts(stream_table(spark, silver_path, SILVER_SCHEMA)),
+    q = persist_gold(country_counts(stream_table(spark, silver_path, SILVER_SCHEMA, max_files_per_trigger)),
                      gold_path, checkpoint)
     q.awaitTermination()
 
