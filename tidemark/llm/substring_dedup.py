@@ -189,14 +189,22 @@ def _firsts(table: pa.Table) -> pa.Table:
         opens = np.append(True, np.diff(window[order]) != 0)[:len(order)]
         first[valid[order], o] = docs[valid[order], 0][np.flatnonzero(opens)][np.cumsum(opens) - 1] if len(order) else 0
     again = np.flatnonzero(first.min(axis=1, initial=_NONE) < docs[:, 1])
-    names, steps = _name(rows[again]).view(np.int64), []
-    for own in first[again]:
-        # For each first document, in order: how far the windows reach that begin there or earlier.
-        found = [int(d) for d in np.unique(own) if d != _NONE]
-        reach = [np.flatnonzero(own <= d) for d in found]
-        steps.append([{"doc": d, "low": int(r[0]), "high": int(r[-1])} for d, r in zip(found, reach)])
-    step = pa.struct([("doc", pa.int64()), ("low", pa.int32()), ("high", pa.int32())])
-    return pa.table({"name": pa.array(names), "steps": pa.array(steps, pa.list_(step))})
+    names, first = _name(rows[again]).view(np.int64), first[again]
+    held = first != _NONE
+    lowest, highest = first.min(axis=1, initial=_NONE), np.where(held, first, -1).max(axis=1, initial=-1)
+    # For each first document, in order: how far the windows reach that begin there or earlier.
+    one = np.flatnonzero(lowest == highest)
+    steps = [np.column_stack([lowest[one], held[one].argmax(axis=1), _BEFORE - held[one][:, ::-1].argmax(axis=1)])]
+    several, counts = np.flatnonzero(lowest != highest), []
+    for own in first[several]:
+        found = np.unique(own[own != _NONE])
+        reach = own[None, :] <= found[:, None]
+        steps.append(np.column_stack([found, reach.argmax(axis=1), _BEFORE - reach[:, ::-1].argmax(axis=1)]))
+        counts.append(len(found))
+    doc, low, high = np.concatenate(steps).T
+    fields = pa.StructArray.from_arrays([pa.array(doc), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))], ["doc", "low", "high"])
+    bounds = np.cumsum(np.concatenate([[0], np.ones(len(one), np.int64), np.array(counts, np.int64)])).astype(np.int32)
+    return pa.table({"name": names[np.concatenate([one, several])], "steps": pa.ListArray.from_arrays(bounds, fields)})
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
