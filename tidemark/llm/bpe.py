@@ -2,9 +2,10 @@
 
 Splitting at ASCII white space cuts a text into words that the tokenizer
 treats independently.  Texts are gathered into blocks; each block lists its
-distinct words and stores every text as positions in that list.  The distinct
-words of all blocks are encoded once each, joined back to the blocks' lists,
-and put in place by position.  Decoding looks up the piece of every id.
+distinct words and stores every text as positions in that list.  The lists are
+dealt out by word, so that each distinct word of the corpus is encoded once, and
+its ids return to the blocks' lists by position.  Decoding looks up the piece of
+every id.  Word lists and positions travel compressed, not as a row per word.
 
 This holds for tokenizers that drop white space and have no decoder of their
 own, whose decoded text is the pieces with a blank between them.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from tidemark.llm.tables import saved, table
 
 BLOCK_BYTES = 24 << 20
 _ENCODE_AT_ONCE = 2000
+_GROUP_WORDS = 500_000
 
 
 class _Numbers(dict):
@@ -40,6 +43,22 @@ class _Numbers(dict):
         return number
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compress 32-bit numbers; each of their four bytes goes into a run of its own, as the high ones are mostly zero."""
+    return len(values).to_bytes(8) + pa.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8])
+    planes = np.frombuffer(pa.decompress(data[8:], 4 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+
+
+def _places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of all items of the given runs, one run after another."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
+
+
 def _blocks(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
     """One row per block: its ids, the word numbers of each text, and the words by number."""
     id_type = documents.schema[doc_id].dataType.simpleString()
@@ -48,14 +67,12 @@ def _blocks(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
         task, serial, ids, numbers, codes, size = TaskContext.get().partitionId(), count(), [], _Numbers(), [], 0
 
         def block() -> pa.RecordBatch:
-            # The four bytes of the numbers go into four runs: the high ones are mostly zero and compress well.
-            flat = np.concatenate(codes).view(np.uint8).reshape(-1, 4).T.tobytes() if codes else b""
             kept = pa.concat_arrays(ids)
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             return pa.RecordBatch.from_arrays(
                 [pa.array([task << 32 | next(serial)]), one(kept), one(pa.array([len(c) for c in codes], pa.int32())),
-                 pa.array([flat], pa.binary()), one(pa.array(list(numbers), pa.binary()))],
-                ["block", "ids", "lengths", "numbers", "words"])
+                 pa.array([_packed(np.concatenate(codes))], pa.binary()), pa.array([b" ".join(numbers)], pa.binary()), pa.array([len(numbers)])],
+                ["block", "ids", "lengths", "numbers", "words", "n_words"])
 
         for batch in batches:
             first = 0
@@ -73,24 +90,47 @@ def _blocks(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
             yield block()
 
     return documents.select(doc_id, text).mapInArrow(
-        run, f"block bigint, ids array<{id_type}>, lengths array<int>, numbers binary, words array<binary>")
+        run, f"block bigint, ids array<{id_type}>, lengths array<int>, numbers binary, words binary, n_words bigint")
 
 
-def _encode_words(words: DataFrame, definition: str) -> DataFrame:
-    """(word) as (word, tokens): little-endian 32-bit ids."""
-    shared = words.sparkSession.sparkContext.broadcast(definition)  # the tokenizer's own file
+def _encoded_words(blocks: DataFrame, definition: str) -> DataFrame:
+    """Ids of the words of each block, as several rows of (of_block, numbers, lengths, tokens)."""
+    groups = 1 + (blocks.agg(F.sum("n_words")).first()[0] or 0) // _GROUP_WORDS
+    shared = blocks.sparkSession.sparkContext.broadcast(definition)  # the tokenizer's own file
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = _tokenizer(shared.value)
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, batch.num_rows, _ENCODE_AT_ONCE):
-                part = batch.column(0).slice(first, _ENCODE_AT_ONCE)
-                found = tokenizer.encode_batch_fast(part.cast(pa.string()).to_pylist(), add_special_tokens=False)
-                yield pa.RecordBatch.from_arrays(
-                    [part, pa.array([np.array(x.ids, "<u4").tobytes() for x in found], pa.binary())], ["word", "tokens"])
-
-    return words.mapInArrow(run, "word binary, tokens binary")
+            for block, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = words.split()
+                group = np.fromiter(map(crc32, words), np.uint32, len(words)) % groups
+                order = np.argsort(group, kind="stable")
+                own, first = np.unique(group[order], return_index=True)
+                for g, numbers in zip(own.tolist(), np.split(order, first[1:])):
+                    text = b" ".join(map(words.__getitem__, numbers.tolist()))
+                    row = {"group": g, "block": block, "numbers": _packed(np.diff(numbers, prepend=0)),
+                           "size": len(text), "words": pa.compress(text, "zstd", asbytes=True)}
+                    yield pa.RecordBatch.from_pylist([row], schema)
+
+    schema = pa.schema([("group", pa.int64()), ("block", pa.int64()), ("numbers", pa.binary()), ("size", pa.int64()), ("words", pa.binary())])
+
+    def encode(lists: pa.Table) -> pa.Table:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer, numbers, listed = _tokenizer(shared.value), _Numbers(), []
+        for size, words in zip(lists.column("size").to_pylist(), lists.column("words").to_pylist()):
+            words = pa.decompress(words, size, "zstd", asbytes=True).split()
+            listed.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+        distinct, ids = list(numbers), []
+        for first in range(0, len(distinct), _ENCODE_AT_ONCE):
+            part = [word.decode() for word in distinct[first:first + _ENCODE_AT_ONCE]]
+            ids += [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+        lengths, flat = np.array([len(x) for x in ids]), np.concatenate(ids)
+        starts = np.cumsum(lengths) - lengths
+        return pa.table({"of_block": lists.column("block"), "numbers": lists.column("numbers"),
+                         "lengths": pa.array([_packed(lengths[own]) for own in listed], pa.binary()),
+                         "tokens": pa.array([_packed(flat[_places(starts[own], lengths[own])]) for own in listed], pa.binary())})
+
+    return (blocks.select("block", "words").mapInArrow(deal, "group bigint, block bigint, numbers binary, size bigint, words binary")
+            .groupBy("group").applyInArrow(encode, "of_block bigint, numbers binary, lengths binary, tokens binary"))
 
 
 def _tokenizer(definition: str) -> Tokenizer:
@@ -116,25 +156,22 @@ def encoded(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", t
     id_type = documents.schema[doc_id].dataType.simpleString()
 
     blocks = saved(_blocks(documents, doc_id, text), "word-blocks")
-    listed = blocks.select("block", F.posexplode("words").alias("number", "word"))
-    tokens = listed.join(_encode_words(listed.select("word").distinct(), definition), "word").select(
-        F.col("block").alias("of_block"), "number", "tokens")
+    tokens = _encoded_words(blocks, definition)
 
     def place(texts: pa.Table, words: pa.Table) -> pa.Table:
-        words = words.sort_by("number").column("tokens").combine_chunks()
-        by_number = [np.frombuffer(x.as_py(), "<u4") for x in words]
-        lengths = np.array([len(x) for x in by_number] or [0])
-        starts, flat = np.cumsum(lengths) - lengths, np.concatenate(by_number or [np.zeros(0, "<u4")])
-        piece = vocabulary.value.__getitem__
-        decoded = [b" ".join(map(piece, x.tolist())) for x in by_number]
-        numbers = np.frombuffer(texts.column("numbers")[0].as_py(), np.uint8)
-        numbers = np.ascontiguousarray(numbers.reshape(4, -1).T).view("<u4").ravel()
+        column = lambda name: [_unpacked(x) for x in words.column(name).to_pylist()] or [np.zeros(0, "<u4")]
+        listed = np.concatenate([np.cumsum(x, dtype=np.int64) for x in column("numbers")])
+        size, flat = np.concatenate(column("lengths")).astype(np.int64), np.concatenate(column("tokens"))
+        lengths, starts = np.zeros((2, len(listed)), np.int64)
+        lengths[listed], starts[listed] = size, np.cumsum(size) - size
+        pieces, ends = list(map(vocabulary.value.__getitem__, flat.tolist())), starts + lengths
+        decoded = [b" ".join(pieces[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+        numbers = _unpacked(texts.column("numbers")[0].as_py())
         counts, all_tokens, all_text, first = [], [], [], 0
         for n in texts.column("lengths")[0].as_py():
             own = numbers[first:first + n]
             own = own[lengths[own] > 0]  # words of exotic white space alone have no tokens
-            size = lengths[own]
-            at = np.repeat(starts[own] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+            at = _places(starts[own], lengths[own])
             counts.append(len(at))
             all_tokens.append(flat[at].tobytes())
             all_text.append(b" ".join(map(decoded.__getitem__, own.tolist())))
