@@ -40,9 +40,9 @@ def components(spark, rows, size, percent):
     return sorted((tuple(r) for r in found.collect()), key=repr)
 
 
-@pytest.mark.parametrize("size, percent, share", [(3, 90, 3e-6), (5, 80, 3e-6), (3, 90, 1 / 1000), (3, 80, 2)])
-def test_edited_copies(spark, monkeypatch, size, percent, share):
-    monkeypatch.setattr(ngram_join, "FREQUENT", share)
+@pytest.mark.parametrize("size, percent, often", [(3, 90, 32), (5, 80, 32), (3, 90, 3), (5, 80, 0), (3, 80, 60_000)])
+def test_edited_copies(spark, monkeypatch, size, percent, often):
+    monkeypatch.setattr(ngram_join, "OFTEN", often)
     random.seed(size * percent)
     rows = []
     for base in range(8):

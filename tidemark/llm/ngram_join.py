@@ -7,7 +7,7 @@ shingles are dealt into classes, and the prefix is extended until its shingles
 and pairs cover every way in which two similar sets can differ.
 
 Documents with the same set are one node.  Nodes that share an index key are
-first compared with one of them, which connects groups of copies without
+first compared with one of them, the hub, which connects groups of copies without
 comparing all their members; nodes of a key that are still apart are then
 compared with each other, so no link between components is missed.
 
@@ -18,6 +18,7 @@ what the sets can share, and tell most unlike documents with a common passage ap
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,44 +29,69 @@ from tidemark.llm import membership, spans
 from tidemark.llm.components import components
 from tidemark.llm.tables import ROW_KEY, row_key, saved, table
 
-#: A shingle is frequent from this share of all shingles on; there can be no more than its inverse.
-FREQUENT = 3e-6
-_CELL_BITS = 22
+#: A shingle is frequent if it occurs more often than this in all documents.
+OFTEN = 32
 _FREQUENT_BIT = np.uint64(1 << 63)
 _PARTS = 64
 _FULL = 65_535
 #: Sets with so many shingles get one more class of frequent shingles.
-_PER_CLASS = 64
+_PER_CLASS = 16
+_COUNT_AT_ONCE = 8 << 20
+_GROUP_BYTES = 8 << 20
+_MAX_BITS = 30
 
 
-def _frequent_cells(documents: DataFrame, text: str, size: int) -> np.ndarray:
-    """Marks the cells of shingle hashes that hold a frequent shingle; a fixed-size array."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, total = np.zeros(1 << _CELL_BITS, np.int32), 0
-        for batch in batches:
-            for chunk in spans.chunks(batch.column(0)):
-                grams = spans.gram_hashes(spans.words(chunk, spans.NOT_SPACE).hash, size)
-                np.add.at(counts, _cell(grams), 1)
-                total += len(grams)
-        often = np.flatnonzero(counts > total * FREQUENT / 2)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(often, -1)), pa.array(np.append(counts[often], total).astype(np.int64))], ["cell", "n"])
+class _Frequent(NamedTuple):
+    """A bitmap of frequent shingles, of 128 MB at most; where it takes a rare one for frequent, it does so in all sets."""
 
-    counted = saved(documents.select(text).mapInArrow(run, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")), "frequent-shingles")
-    total = (counted.where("cell = -1").first() or {"n": 0})["n"]
-    marks = np.zeros(1 << _CELL_BITS, bool)
-    marks[counted.where((F.col("cell") >= 0) & (F.col("n") > total * FREQUENT)).select("cell").toPandas()["cell"].to_numpy(np.int64)] = True
-    return marks
+    marks: np.ndarray
+    bits: int
 
 
-def _cell(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(63 - _CELL_BITS)).astype(np.int64) & (1 << _CELL_BITS) - 1
+def _frequent_shingles(documents: DataFrame, text: str, size: int) -> _Frequent:
+    """Count all shingles: tasks exchange sorted runs of them, cut into ranges that grow in number with the texts."""
+    limit = OFTEN
+    groups = 1 + (documents.select(F.sum(F.octet_length(text))).first()[0] or 0) // _GROUP_BYTES
 
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        group = (found >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+        own = np.unique(group)
+        cuts = np.searchsorted(group, own)[1:]
+        packed = lambda values: pa.array([x.tobytes() for x in np.split(values, cuts)] if len(own) else [], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(own.astype(np.int64)), packed(found), packed(np.minimum(n, _FULL).astype(np.uint16))],
+                                          ["range", "shingles", "counts"])
 
-def _sets(chunk: spans.Chunk, size: int, frequent: np.ndarray) -> Iterator[np.ndarray]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, read = [], 0
+        for batch in batches:
+            for chunk in spans.chunks(batch.column(0)):
+                held.append(spans.gram_hashes(spans.words(chunk, spans.NOT_SPACE).hash, size))
+                read += len(chunk.data)
+                if read >= _COUNT_AT_ONCE:
+                    yield counted(held)
+                    held, read = [], 0
+        if held:
+            yield counted(held)
+
+    def frequent(runs: pa.Table) -> pa.Table:
+        found, n = (np.frombuffer(b"".join(runs.column(c).to_pylist()), kind) for c, kind in (("shingles", np.uint64), ("counts", np.uint16)))
+        order = np.argsort(found)
+        found = found[order]
+        opens = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        return pa.table({"shingle": found[opens][np.add.reduceat(n[order].astype(np.int64), opens) > limit].view(np.int64)})
+
+    often = saved(documents.select(text).mapInArrow(run, "range bigint, shingles binary, counts binary")
+                  .groupBy("range").applyInArrow(frequent, "shingle bigint"), "frequent-shingles")
+    bits = min(_MAX_BITS, max(membership.BITS, (8 * often.count()).bit_length()))
+    return _Frequent(membership.bitmap(often, "shingle", bits), bits)
+
+
+def _sets(chunk: spans.Chunk, size: int, frequent: _Frequent) -> Iterator[np.ndarray]:
     """The sorted shingles of each text; frequent ones have the highest bit set."""
     words = spans.words(chunk, spans.NOT_SPACE)
     grams = spans.gram_hashes(words.hash, size)
-    grams = grams >> np.uint64(1) | frequent[_cell(grams)].astype(np.uint64) << np.uint64(63)
+    grams = grams >> np.uint64(1) | membership.possible(frequent.marks, grams, frequent.bits).astype(np.uint64) << np.uint64(63)
     for first, last in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
         if last - first >= size:
             yield np.unique(grams[first:last - size + 1])
@@ -108,42 +134,38 @@ def _part_sizes(shingles: np.ndarray) -> bytes:
 
 
 def _described(documents: DataFrame, doc_id: str, text: str, size: int, percent: int, frequent) -> DataFrame:
-    """(id, n_shingles, node, parts, keys) per row; node is NULL for an empty set."""
+    """(id, source, n_shingles, n_rare, node, parts, keys) per row; ``source`` names the text, and node is NULL for an empty set."""
     id_type = documents.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in spans.chunks(batch.column(1)):
-                counts, nodes, parts, keys = [], [], [], []
+                counts, rare, nodes, parts, keys = [], [], [], [], []
                 for own in _sets(chunk, size, frequent.value):
                     counts.append(len(own))
+                    rare.append(int(np.searchsorted(own, _FREQUENT_BIT)))
                     nodes.append(_node(own) if len(own) else None)
                     parts.append(_part_sizes(own))
                     keys.append(_index_keys(own, percent) if len(own) else own)
                 bounds = np.cumsum([0, *map(len, keys)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(chunk.first, len(counts)), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
+                    [*(batch.column(i).slice(chunk.first, len(counts)) for i in (0, 2)), pa.array(counts, pa.int64()), pa.array(rare, pa.int64()), pa.array(nodes, pa.int64()),
                      pa.array(parts, pa.binary()), pa.ListArray.from_arrays(bounds, np.concatenate(keys).view(np.int64))],
-                    ["id", "n_shingles", "node", "parts", "keys"])
+                    ["id", "source", "n_shingles", "n_rare", "node", "parts", "keys"])
 
-    return documents.select(doc_id, text).mapInArrow(run, f"id {id_type}, n_shingles bigint, node bigint, parts binary, keys array<bigint>")
+    return documents.select(doc_id, text, F.xxhash64(text)).mapInArrow(run, f"id {id_type}, source bigint, n_shingles bigint, n_rare bigint, node bigint, parts binary, keys array<bigint>")
 
 
 def _sets_of(documents: DataFrame, text: str, size: int, frequent, nodes: DataFrame) -> DataFrame:
-    """(node, shingles) of the given nodes."""
-    wanted = documents.sparkSession.sparkContext.broadcast(membership.bitmap(nodes, "node"))  # 2 MB
-
+    """(node, shingles) of the given (node, source) rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
         for batch in batches:
             for chunk in spans.chunks(batch.column(0)):
                 found = {_node(own): own.tobytes() for own in _sets(chunk, size, frequent.value) if len(own)}
-                ids = np.array([i for i in found if i not in seen], np.int64)
-                ids = ids[membership.possible(wanted.value, ids.view(np.uint64))]
-                seen.update(ids.tolist())
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([found[i] for i in ids.tolist()], pa.binary())], ["node", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(found.values(), pa.binary())], ["node", "shingles"])
 
-    sets = documents.select(text).mapInArrow(run, "node bigint, shingles binary")
+    texts = membership.with_possible(documents.select(text, F.xxhash64(text).alias("source")), "source", nodes)
+    sets = texts.select(text).mapInArrow(run, "node bigint, shingles binary")
     return saved(sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("shingles").alias("shingles")), "shingle-sets")
 
 
@@ -163,7 +185,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, sets_of, percent: int) -> DataFr
             yield batch.select([0, 1]).filter(pa.array(keep))
 
     pairs = saved(_joined(pairs, nodes, "parts").mapInArrow(may_be, "a bigint, b bigint"), "candidate-pairs")
-    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    sets = sets_of(nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi").select("node", "source"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,14 +209,17 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80,
     included.  NULL and empty texts are linked with nothing.  NULL ids count only
     where a component has no other.
     """
-    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_cells(documents, text, shingle))
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_shingles(documents, text, shingle))
     rows = saved(_described(documents, doc_id, text, shingle, percent, frequent), "shingle-prefixes")
     nodes = saved(rows.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("id"), F.max("n_shingles").alias("n"), F.first("parts").alias("parts"), F.first("keys").alias("keys")), "shingle-nodes")
+        F.min("id").alias("id"), F.min("source").alias("source"), F.max("n_shingles").alias("n"), F.max("n_rare").alias("n_rare"), F.first("parts").alias("parts"), F.first("keys").alias("keys")), "shingle-nodes")
     sets_of = lambda wanted: _sets_of(documents, text, shingle, frequent, wanted)
-    entries = nodes.select("node", "n", F.explode("keys").alias("key"))
-    shared = saved(entries.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-                   .where("hub <> last").select("key", "hub"), "shared-keys")
+    entries = nodes.select("node", "n", "n_rare", F.explode("keys").alias("key"))
+    # The hub is the node with the fewest shingles of its own: in a group of edited copies, that nearest to all others.
+    # Of keys that the same nodes have, such as those of one passage, one is enough.
+    shared = saved(entries.groupBy("key").agg(F.min_by("node", F.struct("n_rare", "node")).alias("hub"), F.count("*").alias("size"),
+                                              F.bit_xor(F.xxhash64("node")).alias("members"))
+                   .where("size > 1").groupBy("hub", "size", "members").agg(F.min("key").alias("key")).select("key", "hub"), "shared-keys")
     members = saved(membership.with_possible(entries, "key", shared).join(shared, "key"), "key-members")
 
     links = _linked(members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), nodes, sets_of, percent)
