@@ -43,17 +43,44 @@ class _Numbers(dict):
         return number
 
 
+def _compressed(data: bytes) -> bytes:
+    return len(data).to_bytes(8) + pa.Codec("zstd", compression_level=12).compress(data, asbytes=True)
+
+
+def _decompressed(data: bytes) -> bytes:
+    return pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True)
+
+
 def _packed(values: np.ndarray) -> bytes:
     """Compress 32-bit numbers; each of their four bytes goes into a run of its own, as the high ones are mostly zero."""
-    return len(values).to_bytes(8) + pa.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    return _compressed(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    size = int.from_bytes(data[:8])
-    planes = np.frombuffer(pa.decompress(data[8:], 4 * size, "zstd", asbytes=True), np.uint8)
+    planes = np.frombuffer(_decompressed(data), np.uint8)
     return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
 
 
+def _by_frequency(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes for word numbers given by first appearance, and the order in which the codes take the words.
+
+    Frequent words get low codes.  Words that occur once come last and share the
+    code 0, as they appear in order.
+    """
+    times = np.bincount(numbers)
+    order = np.argsort(-times, kind="stable")
+    codes = np.empty(len(times), np.int64)
+    codes[order] = np.arange(1, len(times) + 1)
+    codes[times == 1] = 0
+    return codes[numbers], order
+
+
+def _positions(codes: np.ndarray) -> np.ndarray:
+    """Undo ``_by_frequency``: where each word stands in that order."""
+    once = codes == 0
+    return np.where(once, codes.max(initial=0) + np.cumsum(once), codes).astype(np.int64) - 1
+
+
 def _places(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The places of all items of the given runs, one run after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
@@ -68,10 +95,13 @@ def _blocks(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             kept = pa.concat_arrays(ids)
+            flat, order = _by_frequency(np.concatenate(codes))
+            words = list(numbers)
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             return pa.RecordBatch.from_arrays(
                 [pa.array([task << 32 | next(serial)]), one(kept), one(pa.array([len(c) for c in codes], pa.int32())),
-                 pa.array([_packed(np.concatenate(codes))], pa.binary()), pa.array([b" ".join(numbers)], pa.binary()), pa.array([len(numbers)])],
+                 pa.array([_packed(flat)], pa.binary()),
+                 pa.array([_compressed(b" ".join(map(words.__getitem__, order.tolist())))], pa.binary()), pa.array([len(words)])],
                 ["block", "ids", "lengths", "numbers", "words", "n_words"])
 
         for batch in batches:
@@ -101,23 +131,22 @@ def _encoded_words(blocks: DataFrame, definition: str) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = words.split()
+                words = _decompressed(words).split()
                 group = np.fromiter(map(crc32, words), np.uint32, len(words)) % groups
                 order = np.argsort(group, kind="stable")
                 own, first = np.unique(group[order], return_index=True)
                 for g, numbers in zip(own.tolist(), np.split(order, first[1:])):
                     text = b" ".join(map(words.__getitem__, numbers.tolist()))
-                    row = {"group": g, "block": block, "numbers": _packed(np.diff(numbers, prepend=0)),
-                           "size": len(text), "words": pa.compress(text, "zstd", asbytes=True)}
+                    row = {"group": g, "block": block, "numbers": _packed(np.diff(numbers, prepend=0)), "words": _compressed(text)}
                     yield pa.RecordBatch.from_pylist([row], schema)
 
-    schema = pa.schema([("group", pa.int64()), ("block", pa.int64()), ("numbers", pa.binary()), ("size", pa.int64()), ("words", pa.binary())])
+    schema = pa.schema([("group", pa.int64()), ("block", pa.int64()), ("numbers", pa.binary()), ("words", pa.binary())])
 
     def encode(lists: pa.Table) -> pa.Table:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer, numbers, listed = _tokenizer(shared.value), _Numbers(), []
-        for size, words in zip(lists.column("size").to_pylist(), lists.column("words").to_pylist()):
-            words = pa.decompress(words, size, "zstd", asbytes=True).split()
+        for words in lists.column("words").to_pylist():
+            words = _decompressed(words).split()
             listed.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
         distinct, ids = list(numbers), []
         for first in range(0, len(distinct), _ENCODE_AT_ONCE):
@@ -129,7 +158,7 @@ def _encoded_words(blocks: DataFrame, definition: str) -> DataFrame:
                          "lengths": pa.array([_packed(lengths[own]) for own in listed], pa.binary()),
                          "tokens": pa.array([_packed(flat[_places(starts[own], lengths[own])]) for own in listed], pa.binary())})
 
-    return (blocks.select("block", "words").mapInArrow(deal, "group bigint, block bigint, numbers binary, size bigint, words binary")
+    return (blocks.select("block", "words").mapInArrow(deal, "group bigint, block bigint, numbers binary, words binary")
             .groupBy("group").applyInArrow(encode, "of_block bigint, numbers binary, lengths binary, tokens binary"))
 
 
@@ -166,7 +195,7 @@ def encoded(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", t
         lengths[listed], starts[listed] = size, np.cumsum(size) - size
         pieces, ends = list(map(vocabulary.value.__getitem__, flat.tolist())), starts + lengths
         decoded = [b" ".join(pieces[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-        numbers = _unpacked(texts.column("numbers")[0].as_py())
+        numbers = _positions(_unpacked(texts.column("numbers")[0].as_py()))
         counts, all_tokens, all_text, first = [], [], [], 0
         for n in texts.column("lengths")[0].as_py():
             own = numbers[first:first + n]
