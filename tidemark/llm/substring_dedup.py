@@ -30,21 +30,33 @@ GRAM = 20
 _BEFORE = LENGTH - GRAM
 _WIDTH = LENGTH + _BEFORE + 2  # bytes from the anchor on, bytes before it (nearest first), and how many of each
 _BITS = 27
+_CHUNK_BYTES = 1 << 19  # so that passes over a chunk stay in the cache
 _RUN_BYTES = 8 << 20
 _PART_SUFFIXES = 300_000
+_BASE = 0x9E3779B97F4A7C15
 _NONE = np.iinfo(np.int64).max
 
 
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A number for each run of ``GRAM`` bytes, put together from those of shorter runs."""
+    hashes, size = np.zeros(len(data) + 1, np.uint64), 0
+    part, length = data.astype(np.uint64), 1
+    while length <= GRAM:
+        factor = np.uint64(pow(_BASE, length, 1 << 64))
+        if GRAM & length:
+            hashes = hashes[:len(part) - size] * factor + part[size:]
+            size += length
+        part = part[:-length] * factor + part[length:]
+        length *= 2
+    return hashes
+
+
 def _anchors(chunk: spans.Chunk) -> tuple[np.ndarray, np.ndarray]:
     """Places of the anchors in the chunk, and hashes of their grams."""
     data, offsets = chunk.data, chunk.offsets
     if len(data) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = data[:len(data) - GRAM + 1].astype(np.uint64)
-    for i in range(1, GRAM):
-        hashes *= np.uint64(0x100000001B3)
-        hashes += data[i:len(data) - GRAM + 1 + i]
-    hashes = spans.mix(hashes)
+    hashes = spans.mix(_gram_hashes(data))
     # The smallest of each run of 31 hashes, by doubling; the place in the low bits finds it again.
     ranked = hashes & ~np.uint64((1 << 24) - 1) | np.arange(len(hashes), dtype=np.uint64) & np.uint64((1 << 24) - 1)
     low, span = ranked, 1
@@ -77,10 +89,12 @@ def _contexts(chunk: spans.Chunk, places: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _name(rows: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of bytes."""
+    padded = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
+    padded[:, :rows.shape[1]] = rows
     total = np.zeros(len(rows), np.uint64)
-    for i in range(rows.shape[1]):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + rows[:, i] + np.uint64(1)
-    return spans.mix(total)
+    for eight in padded.view("<u8").T:
+        total = spans.mix(total * np.uint64(_BASE) + eight)
+    return total
 
 
 def merged(runs: list[tuple[list[int], list[bytes], list]]) -> Iterator[tuple[int, bytes, object]]:
@@ -150,7 +164,7 @@ def _runs(documents: DataFrame, repeated, parts: int) -> DataFrame:
 
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for chunk in spans.chunks(batch.column(1)):
+            for chunk in spans.chunks(batch.column(1), _CHUNK_BYTES):
                 places, grams = _anchors(chunk)
                 keep = membership.possible(repeated.value, grams, _BITS)
                 rows, text_of = _contexts(chunk, places[keep])
@@ -182,7 +196,7 @@ def _firsts(table: pa.Table) -> pa.Table:
     first = np.full((len(rows), _BEFORE + 1), _NONE)
     for o in range(_BEFORE + 1):  # windows that start ``o`` bytes before the anchor
         if o:
-            left = left * np.uint64(0x9E3779B97F4A7C15) + rows[:, LENGTH + o - 1] + np.uint64(1)
+            left = left * np.uint64(_BASE) + rows[:, LENGTH + o - 1] + np.uint64(1)
         valid = np.flatnonzero((after >= LENGTH - o) & (before >= o))
         window = spans.mix(np.cumsum(shared < LENGTH - o).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + spans.mix(left))[valid]
         order = np.lexsort((docs[valid, 0], window))
@@ -214,7 +228,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for chunk in spans.chunks(batch.column(1)):
+            for chunk in spans.chunks(batch.column(1), _CHUNK_BYTES):
                 places, found = _anchors(chunk)
                 doc = ids[chunk.first + np.searchsorted(chunk.offsets, places, side="right") - 1]
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(doc)], ["gram", "doc"])
@@ -232,7 +246,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
-            for chunk in spans.chunks(batch.column(1)):
+            for chunk in spans.chunks(batch.column(1), _CHUNK_BYTES):
                 at, found = _anchors(chunk)
                 at = at[membership.possible(repeated.value, found, _BITS)]
                 contexts, text_of = _contexts(chunk, at)
