@@ -37,6 +37,7 @@ CASES = [
     (people.height_units, people.HEIGHT_UNITS_SQL),
     (people.movies_enrichment, people.MOVIES_ENRICHMENT_SQL),
     (people.budget_amounts, people.BUDGET_AMOUNTS_SQL),
+    (products.category_report, products.CATEGORY_REPORT_SQL),
     (products.product_null_counts, products.PRODUCT_NULL_COUNTS_SQL),
     (products.audit_nulls, products.NULL_AUDIT_SQL),
     (products.product_nulls_per_row, products.PRODUCT_NULLS_PER_ROW_SQL),

@@ -174,6 +174,34 @@ FROM product_catalog GROUP BY ProductModelID, Color, ProductCategoryID
 """
 
 
+CATEGORY_SUMMARY = {"ListPrice": "max", "StandardCost": "min", "Weight": "avg", "Color": "count"}
+SUMMARY_FUNCTIONS = {"min", "max", "avg", "sum", "count"}
+
+
+def category_report(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ("ProductCategoryID",),
+                    summary: dict[str, str] | None = None) -> DataFrame:
+    """Products per category, summarised by a map from column to function.
+
+    Each entry gives one column, such as ``max_ListPrice``.  Unknown columns
+    and functions are refused; an average is a double.
+    """
+    summary = CATEGORY_SUMMARY if summary is None else summary
+    df = _products(spark, data_dir)
+    unknown = sorted({*keys, *summary} - set(df.columns)) + sorted(set(summary.values()) - SUMMARY_FUNCTIONS)
+    if unknown:
+        raise ValueError(f"unknown columns or functions: {', '.join(unknown)}")
+    values = {f"{fn}_{c}": fn for c, fn in summary.items()}
+    inputs = [(F.col(c).cast("double") if fn == "avg" else F.col(c)).alias(f"{fn}_{c}") for c, fn in summary.items()]
+    return aggregate_by_spec(df.select(*keys, *inputs), keys, values, {name: name for name in values})
+
+
+CATEGORY_REPORT_SQL = """
+SELECT ProductCategoryID, MAX(ListPrice) AS max_ListPrice, MIN(StandardCost) AS min_StandardCost,
+       AVG(CAST(Weight AS DOUBLE)) AS avg_Weight, COUNT(Color) AS count_Color
+FROM product_catalog GROUP BY ProductCategoryID
+"""
+
+
 def derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squared id, halved id and lower-cased colour, safe for NULLs and large ids."""
     df = _products(spark, data_dir)
