@@ -19,6 +19,7 @@ CASES = [
     (devices.distinct_events, devices.DISTINCT_EVENTS_SQL),
     (devices.event_times, devices.EVENT_TIMES_SQL),
     (pageviews.requests_by_site, pageviews.REQUESTS_BY_SITE_SQL),
+    (pageviews.traffic_spikes, pageviews.TRAFFIC_SPIKES_SQL),
     (pageviews.sorted_views, pageviews.SORTED_SQL),
     (pageviews.first_views, pageviews.TOP_K_SQL),
     (pageviews.cached_hourly, pageviews.CACHED_HOURLY_SQL),

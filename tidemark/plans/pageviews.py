@@ -123,6 +123,36 @@ FROM page_views GROUP BY ALL
 """
 
 
+def traffic_spikes(spark: SparkSession, data_dir: str, factor: float = 10) -> DataFrame:
+    """Page views with over ``factor`` times the median requests of their site at that hour of the day.
+
+    Times may have a blank for the ``T``; rows without a readable time or
+    requests are left out.  Medians come from counts per value, so a busy site
+    sends few rows to any task.
+    """
+    pv = read_dataset(spark, data_dir, "page_views")
+    fits = F.col("timestamp").rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z")
+    time = parse_iso_timestamp(F.when(fits, F.translate("timestamp", " ", "T")))
+    views = pv.select("site", time.alias("event_time"), "requests", F.hour(time).alias("hour")).where(
+        "event_time is not null and requests is not null")
+    usual = views.groupBy("site", "hour").agg(F.median("requests").alias("usual_requests"))
+    return (views.join(usual, ["site", "hour"]).where(F.col("requests") > factor * F.col("usual_requests"))
+            .select("site", "event_time", "requests", "usual_requests"))
+
+
+TRAFFIC_SPIKES_SQL = """
+WITH v AS (
+  SELECT site, try_strptime(replace(timestamp, ' ', 'T'), '%Y-%m-%dT%H:%M:%S') AS event_time, requests
+  FROM page_views WHERE regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}')
+), u AS (
+  SELECT site, hour(event_time) AS h, median(requests) AS usual_requests
+  FROM v WHERE event_time IS NOT NULL AND requests IS NOT NULL GROUP BY ALL
+)
+SELECT v.site, event_time, requests, CAST(usual_requests AS DOUBLE) AS usual_requests
+FROM v JOIN u ON v.site = u.site AND hour(v.event_time) = u.h WHERE requests > 10 * usual_requests
+"""
+
+
 def land_views(spark: SparkSession, tsv_path: str, parquet_path: str) -> DataFrame:
     """Convert tab-separated page-view files with a header into Parquet, overwriting.
 
