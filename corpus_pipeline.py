@@ -23,9 +23,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut lines that repeat an earlier one, and leave out documents that had no others."""
-    kept = line_dedup.without_repeated_lines(docs)
+    kept = line_dedup.without_repeated_text(docs)
     changed = F.size(line_dedup.DROPPED) > 0
-    return (kept.where(~changed | (F.btrim("text") != "")).withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
+    return (kept.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(docs.columns))
 
 

@@ -120,6 +120,15 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
             .groupBy(F.col("at.row").alias("row")).agg(F.array_sort(F.collect_set("at.number")).alias("dropped")))
 
 
+def _cut(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows with their key, without the lines in ``dropped``, whose other columns are added."""
+    dropped = dropped.withColumnsRenamed({"row": "__row", "dropped": DROPPED})
+    joined = keyed.join(dropped, F.xxhash64(ROW_KEY) == F.col("__row"), "left").drop(ROW_KEY, "__row")
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(DROPPED, i))
+    return joined.withColumns({"text": F.when(F.col(DROPPED).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+                               DROPPED: F.coalesce(DROPPED, F.array().cast("array<int>"))})
+
+
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents with repeated lines cut out of ``text``, and ``dropped_lines``: their numbers.
 
@@ -128,12 +137,28 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     empty texts stay as they are; a text may lose all of its lines.
     """
     keyed = documents.withColumn(ROW_KEY, row_key(documents))
-    dropped = repeated_lines(keyed)
-    dropped = dropped.select(F.col("row").alias("__row"), F.col("dropped").alias(DROPPED))
-    joined = keyed.join(dropped, F.xxhash64(ROW_KEY) == F.col("__row"), "left").drop(ROW_KEY, "__row")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(DROPPED, i))
-    return joined.withColumns({"text": F.when(F.col(DROPPED).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-                               DROPPED: F.coalesce(DROPPED, F.array().cast("array<int>"))})
+    return _cut(keyed, repeated_lines(keyed))
+
+
+def _with_new_short_lines(documents: DataFrame) -> DataFrame:
+    """(``row``): rows that are the first to hold some line that is too short to be cut."""
+    lines = F.transform(F.split("text", "\n"), F.btrim)
+    short = F.filter(lines, lambda line: (F.length(line) < MIN_CHARS) & line.rlike(r"\S"))
+    return (documents.select(F.struct("doc_id", F.xxhash64(ROW_KEY).alias("row")).alias("at"), F.explode(F.array_distinct(short)).alias("line"))
+            .groupBy("line").agg(F.min("at").alias("first")).select("first.row").distinct())
+
+
+def without_repeated_text(documents: DataFrame) -> DataFrame:
+    """As ``without_repeated_lines``, but documents that only had repeated lines go as a whole.
+
+    Short lines are never cut, so a copy would leave them behind.  A document that
+    lost lines stays if it still has a longer line, or a short one that no earlier document has.
+    """
+    keyed = documents.withColumn(ROW_KEY, row_key(documents))
+    new = _with_new_short_lines(keyed).withColumn("__new", F.lit(True))
+    left = _cut(keyed, repeated_lines(keyed).join(new, "row", "left"))
+    long = F.exists(F.split("text", "\n"), lambda line: (F.length(F.btrim(line)) >= MIN_CHARS) & line.rlike(r"\S"))
+    return left.where((F.size(DROPPED) == 0) | long | F.col("__new")).drop("__new")
 
 
 def line_report(spark: SparkSession, data_dir: str) -> DataFrame:
