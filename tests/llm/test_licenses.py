@@ -32,6 +32,27 @@ def test_edited_and_partial_notices(spark):
     assert found(spark, []) == []
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.").format
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+           "are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+           "documentation and/or other materials provided with the distribution.\n")
+    advertising = ("3. All advertising materials mentioning features or use of this software must display the following acknowledgement: This product "
+                   "includes software developed by the Example Society.\n")
+    name = ("Neither the name of the Example Society nor the names of its contributors may be used to endorse or promote products derived from this "
+            "software without specific prior written permission.\n")
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    texts = {gnu("General", 2): ["GPL-2.0"], gnu("General", 3): ["GPL-3.0"], gnu("Lesser General", "2.1"): ["LGPL-2.1"],
+             gnu("Lesser General", 3): ["LGPL-3.0"], gnu("Affero General", 3): ["AGPL-3.0"], gnu("General", 4): [],
+             gnu("General", 2) + "\n" + gnu("Lesser General", 3): ["GPL-2.0", "LGPL-3.0"],
+             "Licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+             bsd + end: ["BSD-2-Clause"], bsd.replace("1. ", "* ").replace("2. ", "* ") + end: ["BSD-2-Clause"],
+             bsd + "3. " + name + end: ["BSD-3-Clause"], bsd + advertising + "4. " + name + end: ["BSD-4-Clause"], bsd[:150]: ["BSD"]}
+    assert found(spark, list(enumerate(texts))) == list(enumerate(texts.values()))
+
+
 def test_given_tables(spark, sf001):
     texts = {r["doc_id"]: " ".join(re.findall(r"[^\W_]+", (r["text"] or "").lower())) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     plain = {name: [" ".join(re.findall(r"[^\W_]+", t.lower())) for t in ts] for name, ts in NOTICES.items()}
