@@ -53,6 +53,24 @@ def test_related_licences_are_told_apart(spark):
     assert found(spark, list(enumerate(texts))) == list(enumerate(texts.values()))
 
 
+def test_common_licences_in_the_words_of_their_users(spark):
+    texts = {
+        "This file is distributed under the terms of the Mozilla Public License, version 2.0.": ["MPL-2.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not": ["MPL-2.0"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the "
+        "above copyright notice and this permission notice appear in all copies.\n\nTHE SOFTWARE IS PROVIDED": ["ISC"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"], "SPDX-License-Identifier: MIT-0": ["MIT-0"],
+        "The code is available under the MIT license": ["MIT"], "You may use it under the three-clause BSD licence": ["BSD-3-Clause"],
+        "made available under the terms of the Eclipse Public License v2.0 which": ["EPL-2.0"],
+        "Text is under the Creative Commons Attribution-ShareAlike 3.0 Unported License": ["CC-BY-SA-3.0"],
+        "see https://creativecommons.org/licenses/by-nc-nd/2.5/ for more": ["CC-BY-NC-ND-2.5"], "under CC BY 4.0": ["CC-BY-4.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "To the extent possible under law, Jo Example has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "under the GNU Lesser General Public License version 2.1": ["LGPL-2.1"], "under the terms of version 2 of the GNU General Public License": ["GPL-2.0"],
+        "under LGPL v2.1": ["LGPL-2.1"], "The Mozilla Public License was revised in 2012, under the lead of its author": []}
+    assert found(spark, list(enumerate(texts))) == list(enumerate(texts.values()))
+
+
 def test_given_tables(spark, sf001):
     texts = {r["doc_id"]: " ".join(re.findall(r"[^\W_]+", (r["text"] or "").lower())) for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     plain = {name: [" ".join(re.findall(r"[^\W_]+", t.lower())) for t in ts] for name, ts in NOTICES.items()}

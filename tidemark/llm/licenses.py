@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import spans
-from tidemark.llm.licence_notices import NOTICES
+from tidemark.llm.licence_notices import NOTICES, named
 from tidemark.llm.tables import table
 
 SHINGLE = 5
@@ -47,7 +47,7 @@ class Notice(NamedTuple):
 
 
 class Found(NamedTuple):
-    """A notice in a text: its first word, the one after its last, and the number and share of its shingles."""
+    """A notice in a text: its first word, the one after its last, about how many it has there, and the share of its shingles."""
 
     name: str
     first: int
@@ -110,7 +110,8 @@ class Notices:
                 at = _in_line(window, notice)
                 inside = np.unique(window[at])
                 if len(inside) >= MIN_HELD * len(notice.shingles) and all(np.isin(some, inside).any() for some in notice.needed):
-                    yield Found(notice.name, start + int(at[0]), start + int(at[-1]) + self.shingle, len(inside), len(inside) / len(notice.shingles))
+                    yield Found(notice.name, start + int(at[0]), start + int(at[-1]) + self.shingle,
+                                len(inside) + self.shingle - 1, len(inside) / len(notice.shingles))
 
 
 def _in_line(window: np.ndarray, notice: Notice) -> np.ndarray:
@@ -154,14 +155,18 @@ def compiled(notices: Mapping[str, list[str]]) -> list[Notices]:
     return [Notices(size, shingle, group) for (size, shingle), group in sorted(groups.items())]
 
 
-def licences(documents: DataFrame, notices: Mapping[str, list[str]] = NOTICES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def licences(documents: DataFrame, notices: Mapping[str, list[str]] | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document row: its id and ``licences``, the notices found in order of their place.
 
     Each has the licence's name, its first word, and the share of its shingles
     there.  A notice that lies in a longer one, such as a sentence that several
     licences have, doesn't count.
-    Case and punctuation don't matter.  NULL and empty texts have none.
+    Case and punctuation don't matter.  NULL and empty texts have none.  Without
+    ``notices``, those of common licences count, and texts that name their licence.
     """
+    if notices is None:
+        short = named()
+        notices = {name: [*NOTICES.get(name, ()), *short.get(name, ())] for name in {**NOTICES, **short}}
     id_type = documents.schema[doc_id].dataType.simpleString()
     groups = documents.sparkSession.sparkContext.broadcast(compiled(notices))  # the size of the notices
     found_type = pa.list_(pa.struct([("licence", pa.string()), ("first_word", pa.int64()), ("held", pa.float64())]))
