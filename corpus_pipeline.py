@@ -40,9 +40,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of each document, with the vocabulary file in ``TOKENIZER_DIR``."""
-    found = bpe.encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return found.select("doc_id", "n_tokens", "tokens")
+    """The token ids of each document and the text they decode to, with the vocabulary file in ``TOKENIZER_DIR``."""
+    return bpe.encoded(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

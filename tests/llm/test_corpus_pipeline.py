@@ -29,6 +29,12 @@ def test_copies_with_short_and_blank_lines_go_whole(spark):
     assert kept == {1: text, 4: "Ok.\nHaanth.", 5: "At one.", 6: None, 7: "\n"}
 
 
+def test_tokens_come_with_their_text(spark):
+    docs = spark.createDataFrame([(1, "the old pier"), (2, None)], "doc_id long, text string")
+    found = {r["doc_id"]: r["decoded"] for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert found[1].replace("</w>", "").replace(" ", "") == "theoldpier" and not found[2]
+
+
 def test_odd_and_empty_tables(spark, odd, tmp_path):
     assert corpus_pipeline.run(spark, odd).count() > 0
     for name in ("documents", "labels", "benchmark"):
