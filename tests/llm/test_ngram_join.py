@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from tidemark.llm import ngram_join
+from tidemark.llm import ngram_join, spans
 
 SCHEMA = "doc_id long, text string, node string, n int"
 
@@ -78,3 +79,9 @@ def test_one_of_each_keeps_the_first_and_the_columns(spark):
     assert kept.columns == documents.columns
     assert sorted((r["doc_id"], r["text"]) for r in kept.where("doc_id is not null").collect()) == [(2, text.upper()), (5, "x y"), (6, None), (7, "")]
     assert [r["text"] for r in kept.where("doc_id is null").collect()] == ["p q"]
+
+
+def test_sets_of_unlike_size_share_a_key():
+    frequent = np.sort(spans.mix(np.arange(1, 71, dtype=np.uint64)) | np.uint64(1 << 63))
+    for first in range(40):
+        assert np.intersect1d(ngram_join._index_keys(frequent, 40), ngram_join._index_keys(frequent[first:first + 31], 40)).size

@@ -112,9 +112,9 @@ def _index_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     if rare >= cover:
         return shingles[:cover]
     keys, often = [shingles[:rare]], shingles[rare:]
-    level = n.bit_length() - 1
+    smallest = max(1, -(-percent * n // 100))
     # Similar sets deal their frequent shingles alike if they do so by a size both may have.
-    for band in [level, level - 1] if -(-percent * n // 100) < 1 << level else [level]:
+    for band in range(smallest.bit_length() - 1, n.bit_length()):
         classes = max(1, (1 << band) // _PER_CLASS)
         own = often % np.uint64(classes)
         opens = np.zeros(len(often), bool)
