@@ -63,5 +63,11 @@ def test_random_edits(spark):
     assert {r["doc_id"]: r["text"] for r in run(spark, rows)} == expected(rows)
 
 
+def test_bounds_can_be_set(spark):
+    docs = spark.createDataFrame([(1, "Copyright 2021 Acme Inc\nyes"), (2, "Copyright 2022 Acme Inc\nyes\nno")], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in without_repeated_lines(docs, min_chars=3, min_words=4).collect()}
+    assert found == {1: "Copyright 2021 Acme Inc\nyes", 2: "no"}
+
+
 def test_empty_table(spark):
     assert run(spark, []) == []

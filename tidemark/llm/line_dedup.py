@@ -18,22 +18,22 @@ from pyspark.sql.window import Window
 from tidemark.llm import membership
 from tidemark.llm.tables import ROW_KEY, row_key, saved, table
 
-#: Shorter lines (in characters without outer white space) always stay.
+#: Unless told otherwise, shorter lines (in characters without outer white space) always stay.
 MIN_CHARS = 10
-#: Lines with fewer words go only if they repeat exactly.
+#: Unless told otherwise, lines with fewer words go only if they repeat exactly: in them, one word is over a tenth of what they say.
 MIN_WORDS = 10
 DROPPED = "dropped_lines"
 
 
-def _lines(documents: DataFrame) -> DataFrame:
+def _lines(documents: DataFrame, min_chars: int) -> DataFrame:
     """Lines with their place: ``at`` orders them by document id, then by line number."""
     line = F.posexplode(F.split(F.col("text"), "\n")).alias("number", "line")
     lines = documents.select("doc_id", F.xxhash64(ROW_KEY).alias("row"), line).withColumn("line", F.btrim("line"))
-    return (lines.where(F.length("line") >= MIN_CHARS)
+    return (lines.where(F.length("line") >= min_chars)
             .select(F.struct("doc_id", "row", "number").alias("at"), F.xxhash64("line").alias("hash"), "line"))
 
 
-def _half_keys(words: Column) -> Column:
+def _half_keys(words: Column, min_words: int) -> Column:
     """Hashes of the outer halves that a line shares with any line within one word edit.
 
     The edit leaves a run of half the shorter line's words in place at one end;
@@ -44,7 +44,7 @@ def _half_keys(words: Column) -> Column:
     shorter = F.when(size % 2 == 0, half - 1).otherwise(half)
     keys = [F.xxhash64(F.lit(end), n, F.slice(words, F.lit(1) if end == "first" else size - n + 1, n))
             for n in (half, shorter) for end in ("first", "last")]
-    return F.when(size >= MIN_WORDS - 1, F.array_distinct(F.array(*keys)))
+    return F.when(size >= min_words - 1, F.array_distinct(F.array(*keys)))
 
 
 def _variants(texts: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
     return ((rest(a, at + 1) == rest(b, at + 1)) | (rest(a, at + 1) == rest(b, at)) | (rest(a, at) == rest(b, at + 1)))
 
 
-def _near_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
+def _near_repeats(lines: DataFrame, distinct: DataFrame, min_words: int) -> DataFrame:
     """Hashes of lines that are one word edit away from an earlier line."""
     keys = distinct.select("hash", F.explode("halves").alias("key"))
     shared = saved(keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
@@ -99,21 +99,23 @@ def _near_repeats(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     words = F.split("line", " ")
     own, other = texts.select("place", "hash", words.alias("a")), texts.select(F.col("place").alias("other"), words.alias("b"))
     return (pairs.join(own, "place").join(other, "other").where(_one_edit_apart(F.col("a"), F.col("b")))
-            .where(F.least(F.size("a"), F.size("b")) >= MIN_WORDS - 1).select("hash"))
+            .where(F.least(F.size("a"), F.size("b")) >= min_words - 1).select("hash"))
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
+def repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_words: int = MIN_WORDS) -> DataFrame:
     """(``row``, ``dropped``): for rows with such lines, the numbers (from 0) of the lines to drop.
 
     ``documents`` has ``doc_id``, ``text`` and the key of ``row_key``.  Lines are
     judged on the input: a line goes if any earlier line is equal or one word edit away.
     """
-    lines = _lines(documents)
+    if min_words < 4:
+        raise ValueError("min_words has to be 4 at least: halves of shorter lines tell nothing")
+    lines = _lines(documents, min_chars)
     skeleton = saved(lines.withColumn("words", F.split("line", " "))
-                     .select("at", "hash", _half_keys(F.col("words")).alias("halves")), "line-hashes")
+                     .select("at", "hash", _half_keys(F.col("words"), min_words).alias("halves")), "line-hashes")
     distinct = saved(skeleton.groupBy("hash").agg(F.min("at").alias("first"), F.count("*").alias("n"),
                                                   F.first("halves").alias("halves")), "distinct-lines")
-    near = _near_repeats(lines, distinct).withColumn("near", F.lit(True))
+    near = _near_repeats(lines, distinct, min_words).withColumn("near", F.lit(True))
     repeated = (distinct.select("hash", "first", "n").join(near, "hash", "left")
                 .where((F.col("n") > 1) | F.col("near")).select("hash", "first", "near"))
     return (skeleton.select("at", "hash").join(repeated, "hash").where((F.col("at") > F.col("first")) | F.col("near"))
@@ -129,15 +131,16 @@ def _cut(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
                                DROPPED: F.coalesce(DROPPED, F.array().cast("array<int>"))})
 
 
-def without_repeated_lines(documents: DataFrame) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min_words: int = MIN_WORDS) -> DataFrame:
     """The documents with repeated lines cut out of ``text``, and ``dropped_lines``: their numbers.
 
     The earliest of equal or nearly equal lines stays, by ``doc_id`` (NULL
     first) and line number.  Rows with equal id and text keep the same lines.  NULL and
-    empty texts stay as they are; a text may lose all of its lines.
+    empty texts stay as they are; a text may lose all of its lines.  Lines under
+    ``min_chars`` always stay, and those under ``min_words`` go only if they repeat exactly.
     """
     keyed = documents.withColumn(ROW_KEY, row_key(documents))
-    return _cut(keyed, repeated_lines(keyed))
+    return _cut(keyed, repeated_lines(keyed, min_chars, min_words))
 
 
 def _with_new_short_lines(documents: DataFrame) -> DataFrame:
