@@ -159,3 +159,13 @@ def test_vote_statistics_match_expanded_votes(spark):
         else:
             assert math.isclose(r["m"], statistics.fmean(expanded))
             assert r["d"] == statistics.median(expanded)
+
+
+def test_only_one_complete_json_object_is_parsed(spark):
+    # Deliberately broken texts: each has something behind its first object.
+    broken = ['{"a":1}] x', '{"a":1}],"x":[1', '{"a":1},"whole":true}', '{"a":1} {"a":2}', '{"a":1}}', '{"a":1},{"a":2}', '{"a":1', "[{\"a\":1}]", "null", "1", "", None]
+    good = [' {"a":1} ', '{"a":1,"b":"x"}', '{"b":"x"}']
+    df = spark.createDataFrame([(t,) for t in broken + good], "t string")
+    found = [r[0] for r in df.select(nested.parse_json_column("t", "a int")).collect()]
+    assert found[:len(broken)] == [None] * len(broken)
+    assert [r["a"] for r in found[len(broken):]] == [1, 1, None]

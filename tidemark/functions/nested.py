@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
 
 ColumnOrName = Column | str
 
@@ -17,14 +17,18 @@ def parse_json_column(c: ColumnOrName, schema: DataType | str, options: dict | N
     """Binary (UTF-8) or text JSON to a typed value.
 
     Anything that is not one complete JSON value of the schema's shape gives
-    NULL fields; fields missing from the JSON or JSON ``null`` are NULL.
+    NULL; fields missing from the JSON or JSON ``null`` are NULL.  Where several
+    fields of the value are needed, take them with ``inline`` or from a column of
+    its own, so that the text is parsed once.
     """
-    if isinstance(schema, str) and not schema.upper().startswith("STRUCT<"):
-        schema = StructType.fromDDL(schema)
-    # A JSON parser stops after the first value; inside an array, anything behind it shows.
-    wrapped = F.concat(F.lit("["), _col(c).cast("string"), F.lit("]"))
-    parsed = F.from_json(wrapped, ArrayType(schema) if isinstance(schema, DataType) else f"ARRAY<{schema}>", options or {})
-    return F.when(F.size(parsed) == 1, parsed[0])
+    text = _col(c).cast("string")
+    value = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    # A JSON parser stops behind the first value.  Text behind it could only go on with
+    # a comma or a brace inside this object, and with a square bracket inside the array.
+    wrapped = StructType([StructField("value", value), StructField("whole", BooleanType())])
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')), wrapped, options or {})
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(parsed["whole"] & alone, parsed["value"])
 
 
 def parse_json_records(df: DataFrame, col: str, schema: StructType | str | None = None) -> DataFrame:

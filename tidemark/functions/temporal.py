@@ -58,6 +58,16 @@ def parse_timestamp(c: ColumnOrName, fmt: str) -> Column:
     return F.try_to_timestamp(_col(c), F.lit(fmt))
 
 
+# Pattern of raw invoice dates such as 12/1/2026 8:26.
+INVOICE_DATE_FORMAT = "M/d/yyyy H:mm"
+
+
+def parse_invoice_time(c: ColumnOrName) -> Column:
+    """``M/d/yyyy H:mm`` text to timestamp; NULL otherwise."""
+    # The format alone would also take more digits than a month, day or hour has.
+    return F.when(_col(c).rlike(r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$"), parse_timestamp(c, INVOICE_DATE_FORMAT))
+
+
 def parse_epoch_seconds(c: ColumnOrName, fmt: str) -> Column:
     """Text to whole epoch seconds; NULL on mismatch."""
     return F.unix_seconds(parse_timestamp(c, fmt))

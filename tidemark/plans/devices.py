@@ -7,14 +7,15 @@ import logging
 import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.aggregates import distinct_rows
 from tidemark.operators.layout import cluster_zorder
 from tidemark.operators.upsert import apply_correction
 from tidemark.session import work_path
-from tidemark.sources.readers import read_dataset
+from tidemark.sources.readers import read_dataset, stream_path
+from tidemark.streaming.stored import keep_keyed, newest
 
 DEVICE_SCHEMA = "action string, time bigint, date date, deviceId int"
 log = logging.getLogger(__name__)
@@ -81,6 +82,83 @@ FROM c GROUP BY date
 """
 
 
+def latest_states(events: DataFrame) -> DataFrame:
+    """One row per device with a readable event: its latest action, when that was, and how many events it had.
+
+    Of an opening and a closing in the same second, the closing counts.  Works on
+    a table and on a stream of events, in any order.
+    """
+    # "Close" sorts before "Open", hence the flag.
+    last = F.max(F.struct("time", (F.col("readable") == "Close").alias("closed")))
+    return (events.withColumn("readable", clean_action()).where(F.col("readable").isNotNull())
+            .groupBy("deviceId").agg(last.alias("last"), F.count(F.lit(1)).alias("events"))
+            .select("deviceId", F.when(F.col("last.closed"), "Close").otherwise("Open").alias("action"),
+                    F.col("last.time").alias("last_time"), "events"))
+
+
+def keep_states(spark: SparkSession, events_path: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the stored table of device states up to date with all events not yet processed, and read it."""
+    reader = spark.readStream.schema(DEVICE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    keep_keyed(latest_states(reader.parquet(events_path)), table, checkpoint).awaitTermination()
+    return newest(spark, table, ["deviceId"])
+
+
+def state_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every device's latest state, kept in a stored table by a stream of the device events."""
+    root = root or work_path(spark, "device_states")
+    return keep_states(spark, stream_path(data_dir, "device_events"), f"device_states_{uuid.uuid4().hex[:12]}", f"{root}/checkpoint")
+
+
+STATE_STREAM_SQL = """
+WITH e AS (
+  SELECT deviceId, time, CASE lower(trim(action)) WHEN 'open' THEN 'Open' WHEN 'close' THEN 'Close' END AS a FROM device_events
+), l AS (SELECT *, max(time) OVER (PARTITION BY deviceId) AS last_time FROM e WHERE a IS NOT NULL)
+SELECT deviceId, min(a) FILTER (WHERE time = last_time) AS action, last_time, COUNT(*) AS events
+FROM l GROUP BY deviceId, last_time
+"""
+
+
+def open_intervals(spark: SparkSession, data_dir: str, block_seconds: int = 86_400) -> DataFrame:
+    """When each device was open, from its opening to the next closing, and for how many seconds.
+
+    A device starts closed.  Opening an open device or closing a closed one changes
+    nothing; within one second, closings come first.  An interval without an
+    end has no ``closed_at``.
+
+    A busy device's events are followed in blocks of ``block_seconds``.  What a block
+    needs from the others, the last state before it and the first closing
+    after it, comes from one row per block.
+    """
+    events = (read_dataset(spark, data_dir, "device_events").select("deviceId", "time", (clean_action() == "Open").alias("opens"))
+              .where(F.col("opens").isNotNull()).distinct().withColumn("block", F.floor(F.col("time") / block_seconds)))
+    closing = F.when(~F.col("opens"), F.col("time"))
+    blocks = Window.partitionBy("deviceId").orderBy("block")
+    around = (events.groupBy("deviceId", "block").agg(F.max(F.struct("time", "opens")).alias("last"), F.min(closing).alias("first_closing"))
+              .select("deviceId", "block", F.lag("last.opens").over(blocks).alias("open_before"),
+                      F.min("first_closing").over(blocks.rowsBetween(1, Window.unboundedFollowing)).alias("closed_after")))
+    within = Window.partitionBy("deviceId", "block").orderBy("time", "opens")
+    followed = events.withColumns({"was_open": F.lag("opens").over(within),
+                                   "closed": F.min(closing).over(within.rowsBetween(1, Window.unboundedFollowing))})
+    closed = F.coalesce("closed", "closed_after")
+    return (followed.join(around, ["deviceId", "block"])
+            .where(F.col("opens") & ~F.coalesce("was_open", "open_before", F.lit(False)))
+            .select("deviceId", F.timestamp_seconds("time").alias("opened_at"), F.timestamp_seconds(closed).alias("closed_at"),
+                    (closed - F.col("time")).alias("seconds_open")))
+
+
+OPEN_INTERVALS_SQL = """
+WITH e AS (
+  SELECT DISTINCT deviceId, time, CASE lower(trim(action)) WHEN 'open' THEN 1 WHEN 'close' THEN 0 END AS opens FROM device_events
+), c AS (
+  SELECT *, lag(opens, 1, 0) OVER (PARTITION BY deviceId ORDER BY time, opens) AS before FROM e WHERE opens IS NOT NULL
+), n AS (SELECT *, lead(time) OVER (PARTITION BY deviceId ORDER BY time, opens) AS closed FROM c WHERE opens <> before)
+SELECT deviceId, epoch_ms(time * 1000) AS opened_at, epoch_ms(closed * 1000) AS closed_at, closed - time AS seconds_open
+FROM n WHERE opens = 1
+"""
+
+
 def correct_device(events: DataFrame, device: int, day: str | _dt.date, action: str) -> DataFrame:
     """Set ``action`` on every row of ``device`` when it had an event on ``day``.
 

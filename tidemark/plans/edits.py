@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.nested import drop_nested_fields, expand_struct
 from tidemark.functions.temporal import as_utc_instant, local_to_utc, utc_to_local
+from tidemark.operators.ranking import top_positions
 from tidemark.operators.upsert import enrich_with_dimension
 from tidemark.session import work_path
-from tidemark.sources.readers import read_dataset
+from tidemark.sources.readers import read_dataset, stream_path
 from tidemark.streaming import medallion as m
+from tidemark.streaming.stored import create_stored, keep_keyed, latest, newest, result_store
 
 
 def messages_path(data_dir: str) -> str:
     """The message files of a data folder, as a path a file stream can watch."""
-    # A file stream wants a folder or a pattern; this one matches the table's own name only.
-    return f"{data_dir.rstrip('/')}/edit_messages.parque[t]"
+    return stream_path(data_dir, "edit_messages")
 
 
 def bronze_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,16 +84,74 @@ def lambda_country_totals(spark: SparkSession, data_dir: str,
     batch = m.country_counts(m.to_silver(m.to_bronze(history)))
     live = m.stream_messages(spark, messages_path(data_dir)).where(
         F.col("timestamp").isNull() | (F.col("timestamp") >= c))
-    # Each cut-off has its own speed view, which a later run continues.  It starts
-    # empty, so the serving view exists even if no newer message arrives.
+    # Each cut-off has its own speed view, which a later run continues.
     speed_path = f"{root}/speed-{as_utc_instant(cutoff):%Y%m%dT%H%M%S%f}"
-    spark.createDataFrame([], m.GOLD_SCHEMA).write.mode("ignore").parquet(speed_path)
-    q = m.persist_gold(m.country_counts(m.to_silver(m.to_bronze(live))),
-                       speed_path, f"{speed_path}-checkpoint")
-    q.awaitTermination()
-    speed = spark.read.schema(m.GOLD_SCHEMA).parquet(speed_path)
-    m.sum_totals(batch, speed).write.mode("overwrite").parquet(f"{root}/serving")
-    return m.read_gold(spark, f"{root}/serving")
+    m.persist_gold(m.country_counts(m.to_silver(m.to_bronze(live))), speed_path, f"{speed_path}-checkpoint").awaitTermination()
+    m.sum_totals(batch, m.read_gold(spark, speed_path)).write.mode("overwrite").parquet(f"{root}/serving")
+    return spark.read.schema(m.GOLD_SCHEMA).parquet(f"{root}/serving").orderBy(F.col("total").desc(), F.col("countryCode"))
+
+
+def page_edits(messages: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Article edits per day, wiki and page, each message counted once, on a table or a stream.
+
+    Messages of the same topic, partition and offset are copies.  To tell them,
+    a stream remembers a small key per message; ``copies_within`` bounds how long
+    (by the broker's time), if copies never come later than that.
+    """
+    place = ["topic", "partition", "offset"]
+    if copies_within:
+        once = messages.withWatermark("timestamp", copies_within).dropDuplicatesWithinWatermark(place)
+    else:
+        once = messages.dropDuplicates(place)
+    edits = m.to_bronze(once).where("namespace = 'article' and timestamp is not null and wikipedia is not null and page is not null")
+    return edits.groupBy(F.to_date("timestamp").alias("day"), "wikipedia", "page").agg(F.count(F.lit(1)).alias("edits"))
+
+
+def keep_top_pages(spark: SparkSession, messages: str, table: str, checkpoint: str, k: int = 10, copies_within: str | None = None,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the stored table of each day's ``k`` most edited pages up to date with all new messages, and read it.
+
+    A second table, ``<table>_counts``, holds the edits of every page.  After each
+    batch, only the days in it are ranked again, however long ago they were.
+    """
+    counts = f"{table}_counts"
+    schema = "day date, wikipedia string, page string, edits bigint, position bigint"
+    create_stored(spark, table, spark.createDataFrame([], schema).schema)
+    store = result_store(table)
+
+    def rank(spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
+        days = F.broadcast(changed.select("day").distinct())
+        pages = newest(spark, counts, ["day", "wikipedia", "page"]).join(days, "day", "left_semi")
+        other = latest(spark, table, before=batch_id).join(days, "day", "left_anti")
+        top = top_positions(pages, "day", "edits", k)
+        store(other.unionByName(top.select(*other.columns)), batch_id)
+
+    stream = m.stream_messages(spark, messages, max_files_per_trigger=max_files_per_trigger)
+    keep_keyed(page_edits(stream, copies_within), counts, checkpoint, after=rank).awaitTermination()
+    return latest(spark, table)
+
+
+def daily_top_pages(spark: SparkSession, data_dir: str, k: int = 10, root: str | None = None) -> DataFrame:
+    """The most edited article pages of each day, kept by a stream of the edit messages."""
+    root = root or work_path(spark, "top_pages")
+    return keep_top_pages(spark, messages_path(data_dir), f"top_pages_{uuid.uuid4().hex[:12]}", f"{root}/checkpoint", k)
+
+
+def hop_tables_audit(spark: SparkSession, data_dir: str, root: str | None = None, raw: str = "EditsRaw", refined: str = "WikipediaEdits") -> DataFrame:
+    """Compare the streamed bronze and silver tables by their SQL names: rows and time range per wiki.
+
+    Both names are registered before the second hop starts, and show what the streams append from then on.
+    """
+    root = root or work_path(spark, "edits")
+    for _ in range(2):  # the first run makes the folders, and the second takes what came meanwhile
+        m.run_bronze(spark, messages_path(data_dir), f"{root}/bronze", f"{root}/_checkpoints/bronze")
+        m.register_stream_table(spark, raw, f"{root}/bronze", m.BRONZE_SCHEMA)
+        m.run_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/_checkpoints/silver")
+        m.register_stream_table(spark, refined, f"{root}/silver", m.SILVER_SCHEMA)
+    return spark.sql(" UNION ALL ".join(f"""
+        SELECT '{name}' AS table_name, wikipedia, count(*) AS edits, count_if(isAnonymous) AS anonymous, count_if(timestamp IS NULL) AS undated,
+               min(timestamp) AS first_edit, max(timestamp) AS last_edit
+        FROM {name} GROUP BY wikipedia""" for name in (raw, refined)))
 
 
 GOLD_SQL = """
@@ -205,6 +265,21 @@ FROM ({SILVER_SQL}) AS s
 LEFT JOIN country_codes c ON c.code3 = s.geocoding.countryCode3 AND s.geocoding.countryCode3 <> 'null'
 """
 
+DAILY_TOP_PAGES_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM edit_messages),
+b AS ({BRONZE_SQL.replace("FROM edit_messages", "FROM once")}),
+p AS (
+  SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, wikipedia, page, COUNT(*) AS edits FROM b
+  WHERE namespace = 'article' AND timestamp IS NOT NULL AND wikipedia IS NOT NULL AND page IS NOT NULL GROUP BY ALL
+)
+SELECT *, rank() OVER (PARTITION BY day ORDER BY edits DESC) AS position FROM p QUALIFY position <= 10
+"""
+
+HOP_TABLES_SQL = " UNION ALL ".join(f"""
+SELECT '{name}' AS table_name, wikipedia, COUNT(*) AS edits, COUNT(*) FILTER (isAnonymous) AS anonymous,
+       COUNT(*) FILTER (timestamp IS NULL) AS undated, MIN(timestamp) AS first_edit, MAX(timestamp) AS last_edit
+FROM ({sql}) AS t GROUP BY wikipedia""" for name, sql in (("EditsRaw", BRONZE_SQL), ("WikipediaEdits", SILVER_SQL)))
+
 LOCAL_TIME_SQL = f"""
 SELECT page, timestamp AS utc_time, timezone('Europe/Warsaw', timestamp) AS local_time,
        timezone('Europe/Warsaw', timezone('Europe/Warsaw', timestamp)) AS back_to_utc

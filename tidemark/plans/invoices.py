@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.temporal import parse_timestamp
+from tidemark.functions.temporal import parse_invoice_time
 from tidemark.operators.aggregates import collect_sorted, fold_sum
 from tidemark.sources.readers import read_dataset
 
-# Pattern of raw invoice dates such as 12/1/2026 8:26.
-INVOICE_DATE_FORMAT = "M/d/yyyy H:mm"
-
 
 def basket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice: line amounts in ascending order, their number and their left-fold sum."""
@@ -36,9 +33,7 @@ FROM b
 def date_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice date text to timestamp, epoch seconds, day and normalized text (NULL if unfit)."""
     lines = read_dataset(spark, data_dir, "invoice_lines")
-    # The format alone would also take more digits than a month, day or hour has.
-    fits = F.col("InvoiceDate").rlike(r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}$")
-    t = F.when(fits, parse_timestamp("InvoiceDate", INVOICE_DATE_FORMAT))
+    t = parse_invoice_time("InvoiceDate")
     return lines.select("InvoiceNo", "InvoiceDate", t.alias("invoice_time"),
                         F.unix_seconds(t).alias("invoice_epoch"), F.to_date(t).alias("invoice_day"),
                         F.date_format(t, "yyyy-MM-dd HH:mm").alias("invoice_text"))

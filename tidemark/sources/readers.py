@@ -156,3 +156,11 @@ def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType
 def read_dataset(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a folder holding ``<table>.parquet`` files."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+
+
+def stream_path(data_dir: str, table: str) -> str:
+    """One table of such a folder, as a path that a file stream can watch.
+
+    A file stream wants a folder or a pattern; this one matches the table's own name only.
+    """
+    return f"{data_dir.rstrip('/')}/{table}.parque[t]"

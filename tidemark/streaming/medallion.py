@@ -13,6 +13,7 @@ left off, without losing or repeating input.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -96,10 +97,7 @@ def stream_messages(spark: SparkSession, path: str | None = None, fmt: str = "pa
 def to_bronze(messages: DataFrame) -> DataFrame:
     """Flatten each message's JSON payload and keep the broker time; no row is dropped."""
     edit = parse_json_column(messages["value"], EDIT_SCHEMA, JSON_OPTIONS)
-    return messages.select(
-        messages["timestamp"].alias("kafka_timestamp"),
-        *[edit.getField(f.name).alias(f.name) for f in EDIT_SCHEMA.fields],
-    )
+    return messages.select(messages["timestamp"].alias("kafka_timestamp"), F.inline_outer(F.array(edit)))
 
 
 def to_silver(bronze: DataFrame) -> DataFrame:
@@ -167,12 +165,16 @@ def stream_table(spark: SparkSession, path: str, schema: StructType,
     return reader.parquet(path)
 
 
+#: The stored totals take turns between so many places, so that readers always find a whole one.
+_SLOTS = 4
+
+
 def _persist_totals(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole result; replacing the stored copy
-        # makes a replayed batch harmless.
-        (batch.orderBy(F.col("total").desc(), F.col("countryCode"))
-         .coalesce(1).write.mode("overwrite").parquet(path))
+        # Complete mode hands over the whole result, in one small file.  It takes the place of
+        # an old one, while readers use the newest; a replayed batch replaces its own.
+        (batch.orderBy(F.col("total").desc(), F.col("countryCode")).withColumn("batch", F.lit(batch_id).cast("long"))
+         .coalesce(1).write.mode("overwrite").parquet(f"{path}/slot={batch_id % _SLOTS}"))
     return write
 
 
@@ -214,11 +216,33 @@ def run_gold(spark: SparkSession, silver_path: str, gold_path: str, checkpoint:
 
 
 def read_gold(spark: SparkSession, gold_path: str) -> DataFrame:
-    """The stored gold table, largest total first."""
-    return (spark.read.schema(GOLD_SCHEMA).parquet(gold_path)
+    """The stored gold table, largest total first; it can be read while it is updated."""
+    schema = StructType([*GOLD_SCHEMA.fields, StructField("batch", LongType()), StructField("slot", IntegerType())])
+    # An old place may be written anew while the newest total is looked for.
+    stored = spark.read.schema(schema).option("ignoreMissingFiles", "true").parquet(gold_path)
+    newest = stored.agg(F.max("batch")).first()[0] or 0
+    return (stored.where((F.col("slot") == newest % _SLOTS) & (F.col("batch") == newest)).select(*GOLD_SCHEMA.names)
             .orderBy(F.col("total").desc(), F.col("countryCode")))
 
 
+def register_stream_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Make the folder that a stream appends to a SQL table.
+
+    Each query on the name reads what the stream has stored by then, also while it
+    runs.  Before the first batch there is no file yet: the name then stands for
+    an empty table, until it is registered again.
+    """
+    if any(c in path for c in "`\\"):
+        raise ValueError(f"cannot register {path!r}")
+    try:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        ddl = schema.simpleString().replace("'", "")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT r.* FROM (SELECT from_json(CAST(NULL AS STRING), 'r {ddl}').r AS r) WHERE false")
+
+
 def country_code(c: Column | str = "geocoding") -> Column:
     """The three-letter country code inside a geocoding struct."""
     return (F.col(c) if isinstance(c, str) else c).getField("countryCode3")
