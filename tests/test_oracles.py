@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.oracle import compare, duck
-from tidemark.plans import devices, edits, flights, invoices, pageviews, people, products, ratings, retail
+from tidemark.plans import devices, edits, flights, invoices, pageviews, people, products, ratings, retail, sales
 
 CASES = [
     (flights.routes_by_count, flights.ROUTES_BY_COUNT_SQL),
@@ -64,7 +64,14 @@ CASES = [
     (retail.history, retail.SNAPSHOT_HISTORY_SQL),
     (retail.expire, retail.EXPIRE_SNAPSHOTS_SQL),
     (retail.country_revenue, retail.COUNTRY_REVENUE_SQL),
+    (devices.state_stream, devices.STATE_STREAM_SQL),
+    (devices.open_intervals, devices.OPEN_INTERVALS_SQL),
+    (retail.changes, retail.SNAPSHOT_CHANGES_SQL),
+    (sales.bought_together, sales.BOUGHT_TOGETHER_SQL),
+    (sales.customer_scores, sales.CUSTOMER_SCORES_SQL),
     (devices.daily_action_counts, devices.DAILY_ACTION_COUNTS_SQL),
+    (edits.daily_top_pages, edits.DAILY_TOP_PAGES_SQL),
+    (edits.hop_tables_audit, edits.HOP_TABLES_SQL),
     (edits.arrival_delay, edits.ARRIVAL_DELAY_SQL),
 ]
 

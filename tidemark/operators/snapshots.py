@@ -57,6 +57,20 @@ def read_as_of(spark: SparkSession, table: str, snapshot_id: int) -> DataFrame:
             .drop(*SNAPSHOT_COLUMNS))
 
 
+def snapshot_changes(spark: SparkSession, table: str, before: int, after: int) -> DataFrame:
+    """Rows that two states hold unequally often: ``change`` ('added' or 'removed') and by how many ``copies``.
+
+    One aggregate of signed counts finds both; NULLs are equal.  An unknown id is an error.
+    """
+    for snapshot_id in (before, after):
+        read_as_of(spark, table, snapshot_id)
+    states = spark.table(table).where(F.col("snapshot_id").isin(int(before), int(after)))
+    sign = (F.col("snapshot_id") == int(after)).cast("int") - (F.col("snapshot_id") == int(before)).cast("int")
+    columns = [c for c in states.columns if c not in SNAPSHOT_COLUMNS]
+    return (states.groupBy(*columns).agg(F.sum(sign).alias("__more")).where("__more <> 0")
+            .select(*columns, F.when(F.col("__more") > 0, "added").otherwise("removed").alias("change"), F.abs("__more").alias("copies")))
+
+
 def expire_snapshots(spark: SparkSession, table: str, retain_hours: float = DEFAULT_RETAIN_HOURS,
                      as_of: str | _dt.datetime | None = None,
                      allow_short_retention: bool = False) -> DataFrame:

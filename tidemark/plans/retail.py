@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.operators.columns import filter_equals
 from tidemark.operators.layout import cluster_by_column, compact_files, file_profile
 from tidemark.operators.snapshots import (append_snapshot, expire_snapshots, read_as_of,
-                                          snapshot_history)
+                                          snapshot_changes, snapshot_history)
 from tidemark.operators.upsert import merge, upsert_conflicts
 from tidemark.session import work_path
 from tidemark.sources.readers import read_csv_typed, read_dataset
@@ -254,6 +254,18 @@ READ_AS_OF_SQL = "SELECT " + ", ".join(RETAIL_COLUMNS) + " FROM invoice_lines"
 
 
 
+def changes(spark: SparkSession, data_dir: str, before: int = 0, after: int = 1) -> DataFrame:
+    """The retail rows that one version of the snapshotted table has and another has not."""
+    return snapshot_changes(spark, build_snapshots(spark, data_dir), before, after).select(*RETAIL_COLUMNS, "change", "copies")
+
+
+SNAPSHOT_CHANGES_SQL = f"""
+SELECT {", ".join(RETAIL_COLUMNS)}, CASE WHEN SUM(s) > 0 THEN 'added' ELSE 'removed' END AS change, CAST(ABS(SUM(s)) AS BIGINT) AS copies
+FROM (SELECT *, -1 AS s FROM invoice_lines UNION ALL SELECT *, 1 AS s FROM ({CUSTOMER_UPSERT_SQL}) AS merged) AS states
+GROUP BY {", ".join(RETAIL_COLUMNS)} HAVING SUM(s) <> 0
+"""
+
+
 def expire(spark: SparkSession, data_dir: str, retain_hours: float = 168,
            reference_time: str = EXPIRY_REFERENCE_TIME) -> DataFrame:
     """Expire superseded versions past the retention; history of the survivors."""
