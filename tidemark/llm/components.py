@@ -12,8 +12,8 @@ def components(links: DataFrame) -> DataFrame:
     """(a, b) links as (node, root), ``root`` being the smallest node of the component.
 
     Each round hangs the larger neighbours of a node, and then the node itself,
-    below the smallest neighbour.  A few rounds flatten any component to a star,
-    and no node's neighbours ever meet in one task.  Nodes without links are left out.
+    below the smallest neighbour.  A few rounds flatten any component to a star.
+    Links are only joined and aggregated, so a node's neighbours are never held together.  Nodes without links are left out.
     """
     edges = saved(links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links")
     state = None

@@ -8,8 +8,11 @@ and pairs cover every way in which two similar sets can differ.
 
 Documents with the same set are one node.  Nodes that share an index key are
 first compared with one of them, the hub, which connects groups of copies without
-comparing all their members; nodes of a key that are still apart are then
-compared with each other, so no link between components is missed.
+comparing all their members.  Nodes of a key that are still apart can be linked with
+each other.  What two of them have in common is either in the hub as well, or
+beside it; so it is bounded by what each shares with the hub, and by how many
+of its other shingles occur in any other of these nodes.  Only nodes that can
+be similar by this bound are compared, so no link between components is missed.
 
 Before two sets are compared, the sizes of 64 parts of them are: these bound
 what the sets can share, and tell most unlike documents with a common passage apart.
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import membership, spans
 from tidemark.llm.components import components
+from tidemark.llm.skew import SALT, salted
 from tidemark.llm.tables import ROW_KEY, row_key, saved, table
 
 #: A shingle is frequent if it occurs more often than this in all documents.
@@ -175,18 +179,20 @@ def _joined(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs.join(value("a"), "a").join(value("b"), "b").select("a", "b", "of_a", "of_b")
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, sets_of, percent: int) -> DataFrame:
-    """Those of the (a, b) pairs whose sets are similar."""
-    def may_be(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _may_be_similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of the (a, b) pairs that can be similar by the sizes of their parts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint16).reshape(-1, _PARTS).astype(np.int64) for c in batch.columns[2:])
             both, all_of = np.minimum(a, b).sum(1), (a + b).sum(1)
             keep = (100 * both >= percent * (all_of - both)) | (a == _FULL).any(1) | (b == _FULL).any(1)
             yield batch.select([0, 1]).filter(pa.array(keep))
 
-    pairs = saved(_joined(pairs, nodes, "parts").mapInArrow(may_be, "a bigint, b bigint"), "candidate-pairs")
-    sets = sets_of(nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi").select("node", "source"))
+    return saved(_joined(pairs, nodes, "parts").mapInArrow(run, "a bigint, b bigint"), "candidate-pairs")
+
 
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the (a, b) pairs whose sets are similar."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -199,6 +205,37 @@ def _linked(pairs: DataFrame, nodes: DataFrame, sets_of, percent: int) -> DataFr
     return saved(_joined(pairs, sets, "shingles").mapInArrow(run, "a bigint, b bigint"), "similar-pairs")
 
 
+def _beside_hub(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, hub, common, beside): how many shingles a node shares with the hub, and how many others with any other node here."""
+    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common, others = [], []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                others.append(np.setdiff1d(x, y, assume_unique=True))
+                common.append(len(x) - len(others[-1]))
+            bounds = np.cumsum([0, *map(len, others)]).astype(np.int32)
+            flat = np.concatenate(others) if others else np.zeros(0, np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.ListArray.from_arrays(bounds, flat.view(np.int64))],
+                                             ["node", "hub", "common", "others"])
+
+    pairs = members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    overlaps = saved(_joined(pairs, sets, "shingles").mapInArrow(overlap, "node bigint, hub bigint, common bigint, others array<bigint>"), "hub-overlaps")
+    repeated = saved(overlaps.select("node", F.explode("others").alias("shingle")).groupBy("shingle")
+                     .agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("shingle"), "shingles-beside-hubs")
+    bits = min(_MAX_BITS, max(membership.BITS, (8 * repeated.count()).bit_length()))
+    marks = members.sparkSession.sparkContext.broadcast(membership.bitmap(repeated, "shingle", bits))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = batch.column(3)
+            found = np.append(0, np.cumsum(membership.possible(marks.value, others.flatten().to_numpy().view(np.uint64), bits)))
+            ends = np.cumsum(np.append(0, others.value_lengths().to_numpy()))
+            yield batch.select([0, 1, 2]).append_column("beside", pa.array(np.diff(found[ends]).astype(np.int64)))
+
+    return overlaps.mapInArrow(count, "node bigint, hub bigint, common bigint, beside bigint")
+
+
 def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document row: id, ``n_shingles`` and ``component_id``.
 
@@ -222,22 +259,34 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80,
                    .where("size > 1").groupBy("hub", "size", "members").agg(F.min("key").alias("key")).select("key", "hub"), "shared-keys")
     members = saved(membership.with_possible(entries, "key", shared).join(shared, "key"), "key-members")
 
-    links = _linked(members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), nodes, sets_of, percent)
+    pairs = _may_be_similar(members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(), nodes, percent)
+    wanted = lambda df: nodes.join(df, "node", "left_semi").select("node", "source")
+    links = _similar(pairs, sets_of(wanted(pairs.select(F.explode(F.array("a", "b")).alias("node")))), percent)
+
     roots = saved(components(links), "first-components")
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-    placed = saved(placed.where("node <> hub").join(apart, "key").select("key", "node", "n", "root"), "members-apart")
-    other = placed.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    pairs = (placed.withColumnRenamed("node", "a").join(other, "key").where(
-        (F.col("root") < F.col("root_b")) & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))).select("a", "b").distinct())
-    more = _linked(pairs, nodes, sets_of, percent)
+    placed = saved(placed.where("node <> hub").join(apart, "key").select("key", "node", "hub", "n", "root"), "members-apart")
+    sets = sets_of(wanted(placed.select(F.explode(F.array("node", "hub")).alias("node"))))
+    # Two sets are similar from this share of their summed sizes in common.
+    enough = lambda common, sizes: (100 + percent) * common >= percent * sizes
+    bounded = saved(placed.join(_beside_hub(placed, sets), ["node", "hub"])
+                    .where(100 * (F.col("common") + F.col("beside")) >= percent * F.col("n")).drop("hub"), "members-to-compare")
+    other = bounded.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", "common", "beside")))
+    pairs = (bounded.join(other, "key").where(
+        (F.col("root") < F.col("root_b")) & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+        & enough(F.least("common", "common_b") + F.least("beside", "beside_b"), F.col("n") + F.col("n_b")))
+        .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
+    more = _similar(_may_be_similar(pairs, nodes, percent), sets, percent)
 
     roots = saved(components(links.unionAll(more)), "components")
-    smallest = roots.join(rows.where("id is not null").groupBy("node").agg(F.min("id").alias("id")), "node").groupBy("root").agg(F.min("id").alias("least"))
-    result = (rows.select("id", "n_shingles", "node").join(roots, "node", "left").join(smallest, "root", "left"))
-    same = nodes.select("node", F.col("id").alias("own_least"))
-    return result.join(same, "node", "left").select(
-        F.col("id").alias(doc_id), "n_shingles", F.coalesce("least", "own_least", "id").alias("component_id"))
+    ids = saved(rows.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("n")), "node-ids")
+    least = roots.join(ids, "node").groupBy("root").agg(F.min("id").alias("least"))
+    left, right = salted(roots, least, "root", roots.groupBy("root").agg(F.count("*").alias("n")), "node")
+    of_node = ids.join(left.join(right, ["root", SALT]).select("node", "least"), "node", "left").select("node", F.coalesce("least", "id").alias("least"))
+    left, right = salted(rows.select("id", "n_shingles", "node"), of_node, "node", ids, F.struct("id"))
+    return left.join(right, ["node", SALT], "left").select(
+        F.col("id").alias(doc_id), "n_shingles", F.coalesce("least", "id").alias("component_id"))
 
 
 def one_of_each(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
