@@ -41,9 +41,10 @@ def components(spark, rows, size, percent):
     return sorted((tuple(r) for r in found.collect()), key=repr)
 
 
-@pytest.mark.parametrize("size, percent, often", [(3, 90, 32), (5, 80, 32), (3, 90, 3), (5, 80, 0), (3, 80, 60_000)])
-def test_edited_copies(spark, monkeypatch, size, percent, often):
+@pytest.mark.parametrize("size, percent, often, block", [(3, 90, 32, 2_048), (5, 80, 32, 3), (3, 90, 3, 2), (5, 80, 0, 2_048), (3, 80, 60_000, 1)])
+def test_edited_copies(spark, monkeypatch, size, percent, often, block):
     monkeypatch.setattr(ngram_join, "OFTEN", often)
+    monkeypatch.setattr(ngram_join, "_BLOCK_NODES", block)
     random.seed(size * percent)
     rows = []
     for base in range(8):

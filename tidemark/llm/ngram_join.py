@@ -8,14 +8,12 @@ and pairs cover every way in which two similar sets can differ.
 
 Documents with the same set are one node.  Nodes that share an index key are
 first compared with one of them, the hub, which connects groups of copies without
-comparing all their members.  Nodes of a key that are still apart can be linked with
-each other.  What two of them have in common is either in the hub as well, or
-beside it; so it is bounded by what each shares with the hub, and by how many
-of its other shingles occur in any other of these nodes.  Only nodes that can
-be similar by this bound are compared, so no link between components is missed.
+comparing all their members; nodes of a key that are still apart are then
+compared with each other, so no link between components is missed.
 
 Before two sets are compared, the sizes of 64 parts of them are: these bound
-what the sets can share, and tell most unlike documents with a common passage apart.
+what the sets can share, and tell most unlike documents with a common passage
+apart.  Only pairs that can be similar by this bound ever become rows.
 """
 
 from __future__ import annotations
@@ -40,6 +38,7 @@ _PARTS = 64
 _FULL = 65_535
 #: Sets with so many shingles get one more class of frequent shingles.
 _PER_CLASS = 16
+_BLOCK_NODES = 2_048
 _COUNT_AT_ONCE = 8 << 20
 _GROUP_BYTES = 8 << 20
 _MAX_BITS = 30
@@ -205,35 +204,57 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return saved(_joined(pairs, sets, "shingles").mapInArrow(run, "a bigint, b bigint"), "similar-pairs")
 
 
-def _beside_hub(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, hub, common, beside): how many shingles a node shares with the hub, and how many others with any other node here."""
-    def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            common, others = [], []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                others.append(np.setdiff1d(x, y, assume_unique=True))
-                common.append(len(x) - len(others[-1]))
-            bounds = np.cumsum([0, *map(len, others)]).astype(np.int32)
-            flat = np.concatenate(others) if others else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(common, pa.int64()), pa.ListArray.from_arrays(bounds, flat.view(np.int64))],
-                                             ["node", "hub", "common", "others"])
-
-    pairs = members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    overlaps = saved(_joined(pairs, sets, "shingles").mapInArrow(overlap, "node bigint, hub bigint, common bigint, others array<bigint>"), "hub-overlaps")
-    repeated = saved(overlaps.select("node", F.explode("others").alias("shingle")).groupBy("shingle")
-                     .agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high").select("shingle"), "shingles-beside-hubs")
-    bits = min(_MAX_BITS, max(membership.BITS, (8 * repeated.count()).bit_length()))
-    marks = members.sparkSession.sparkContext.broadcast(membership.bitmap(repeated, "shingle", bits))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _apart(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """(a, b) nodes of one key but of different components that can be similar by the sizes of their parts.
+
+    The nodes of a very frequent key are dealt into blocks, and every two blocks
+    meet in one place, so that no task holds more than two of them.
+    """
+    blocks = F.ceil(F.col("size") / _BLOCK_NODES).cast("int")
+    dealt = (members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+             .select("*", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+             .select("key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "node", "root"))
+    place = ["key", "low", "high"]
+
+    def pairs(own: np.ndarray, node: np.ndarray, root: np.ndarray, parts: np.ndarray, apart: bool) -> Iterator[np.ndarray]:
+        sizes, full = parts.sum(1), (parts == _FULL).any(1)
+        for i in range(len(node) - 1):
+            rest = np.flatnonzero((root[i + 1:] != root[i]) & ((own[i + 1:] != own[i]) | ~apart)) + i + 1
+            rest = rest[(100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i])) | full[rest] | full[i]]
+            both = np.minimum(parts[rest], parts[i]).sum(1)
+            found = node[rest[((100 + percent) * both >= percent * (sizes[rest] + sizes[i])) | full[rest] | full[i]]]
+            if len(found):
+                yield np.column_stack([np.minimum(found, node[i]), np.maximum(found, node[i])])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def compared(held: list[tuple]) -> pa.RecordBatch:
+            key, low, high, *columns = (np.concatenate(x) for x in zip(*held))
+            edges = np.flatnonzero((np.diff(key) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+            bounds = [0, *edges.tolist(), len(key)]
+            found = [p for start, end in zip(bounds[:-1], bounds[1:]) for p in pairs(*(c[start:end] for c in columns), low[start] != high[start])]
+            found = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+        held = []
         for batch in batches:
-            others = batch.column(3)
-            found = np.append(0, np.cumsum(membership.possible(marks.value, others.flatten().to_numpy().view(np.uint64), bits)))
-            ends = np.cumsum(np.append(0, others.value_lengths().to_numpy()))
-            yield batch.select([0, 1, 2]).append_column("beside", pa.array(np.diff(found[ends]).astype(np.int64)))
+            columns = [batch.column(i).to_numpy() for i in range(6)]
+            columns.append(np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint16).reshape(-1, _PARTS).astype(np.int32))
+            # The last group of a batch can go on in the next one.
+            of_last = np.logical_and.reduce([c == c[-1:] for c in columns[:3]])
+            start = 0 if of_last.all() else len(of_last) - int(of_last[::-1].argmin())
+            if start:
+                yield compared([*held, tuple(c[:start] for c in columns)])
+                held = []
+            elif held and batch.num_rows and any(c[-1] != x[-1] for c, x in zip(held[-1][:3], columns)):
+                yield compared(held)
+                held = []
+            if batch.num_rows:
+                held.append(tuple(c[start:] for c in columns))
+        if held:
+            yield compared(held)
 
-    return overlaps.mapInArrow(count, "node bigint, hub bigint, common bigint, beside bigint")
+    return saved(dealt.join(nodes.select("node", "parts"), "node").select(*place, "own", "node", "root", "parts")
+                 .repartition(*place).sortWithinPartitions(*place).mapInArrow(run, "a bigint, b bigint").distinct(), "pairs-apart")
 
 
 def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -265,19 +286,11 @@ def similar_documents(documents: DataFrame, shingle: int = 5, percent: int = 80,
 
     roots = saved(components(links), "first-components")
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    apart = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-    placed = saved(placed.where("node <> hub").join(apart, "key").select("key", "node", "hub", "n", "root"), "members-apart")
-    sets = sets_of(wanted(placed.select(F.explode(F.array("node", "hub")).alias("node"))))
-    # Two sets are similar from this share of their summed sizes in common.
-    enough = lambda common, sizes: (100 + percent) * common >= percent * sizes
-    bounded = saved(placed.join(_beside_hub(placed, sets), ["node", "hub"])
-                    .where(100 * (F.col("common") + F.col("beside")) >= percent * F.col("n")).drop("hub"), "members-to-compare")
-    other = bounded.select("key", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", "common", "beside")))
-    pairs = (bounded.join(other, "key").where(
-        (F.col("root") < F.col("root_b")) & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
-        & enough(F.least("common", "common_b") + F.least("beside", "beside_b"), F.col("n") + F.col("n_b")))
-        .select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
-    more = _similar(_may_be_similar(pairs, nodes, percent), sets, percent)
+    apart = placed.where("node <> hub").groupBy("key").agg(F.countDistinct("root").alias("roots"), F.count("*").alias("size")).where("roots > 1")
+    placed = saved(placed.where("node <> hub").join(apart, "key").select("key", "node", "root", "size"), "members-apart")
+    pairs = _apart(placed, nodes, percent)
+    sets = sets_of(wanted(pairs.select(F.explode(F.array("a", "b")).alias("node"))))
+    more = _similar(pairs, sets, percent)
 
     roots = saved(components(links.unionAll(more)), "components")
     ids = saved(rows.where("node is not null").groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("n")), "node-ids")
