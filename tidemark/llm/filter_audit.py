@@ -46,7 +46,7 @@ def _copies(texts: DataFrame, hashes: DataFrame) -> DataFrame:
     """Those of the (doc_id, row, hash, text) rows whose whole text a row with a smaller id has as well."""
     repeated = saved(hashes.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
                      .where("low < high").select("hash", "n"), "repeated-texts")
-    possible = membership.with_possible(texts, "hash", repeated)
+    possible = saved(membership.with_possible(texts, "hash", repeated), "texts-with-copies")
     earliest = possible.groupBy("hash", "text").agg(F.min("doc_id").alias("first"))
     left, right = (df.alias(name) for df, name in zip(salted(possible, earliest, "hash", repeated, "row"), "ab"))
     same = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("hash", SALT, "text")]
