@@ -23,7 +23,7 @@ def test_stages_in_turn(spark, sf001):
 def test_copies_with_short_and_blank_lines_go_whole(spark):
     text = "Haanth.\n\nThe ferry leaves from the old pier at noon.\n \t\nOk."
     rows = [(1, text), (2, text), (3, "\n\nThe ferry leaves from the old pier at noon.\n"), (4, "Ok.\nHaanth."),
-            (5, "The ferry leaves from the old pier at noon.\nAt one."), (6, None), (7, "\n"), (8, text), (8, text)]
+            (9, "The ferry leaves from the old pier at noon.\n  Ok. "), (5, "The ferry leaves from the old pier at noon.\nAt one."), (6, None), (7, "\n"), (8, text), (8, text)]
     docs = spark.createDataFrame([(*r, len(r[1] or "")) for r in rows], "doc_id long, text string, n_chars long")
     kept = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
     assert kept == {1: text, 4: "Ok.\nHaanth.", 5: "At one.", 6: None, 7: "\n"}

@@ -145,7 +145,7 @@ def without_repeated_lines(documents: DataFrame, min_chars: int = MIN_CHARS, min
 
 def _with_new_short_lines(documents: DataFrame) -> DataFrame:
     """(``row``): rows that are the first to hold some line that is too short to be cut."""
-    lines = F.transform(F.split("text", "\n"), F.btrim)
+    lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line))
     short = F.filter(lines, lambda line: (F.length(line) < MIN_CHARS) & line.rlike(r"\S"))
     return (documents.select(F.struct("doc_id", F.xxhash64(ROW_KEY).alias("row")).alias("at"), F.explode(F.array_distinct(short)).alias("line"))
             .groupBy("line").agg(F.min("at").alias("first")).select("first.row").distinct())
