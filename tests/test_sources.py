@@ -88,3 +88,19 @@ def test_parquet_and_table_readers(spark, tmp_path):
     assert readers.read_table(spark, "saved_t").count() == 1
     assert readers.read_table(spark, "SELECT n FROM saved_t WHERE n = 1").count() == 1
     assert readers.read_parquet(spark, str(tmp_path / "p"), "n int").columns == ["n"]
+
+
+def test_lines_of_blanks_are_malformed(spark, tmp_path):
+    # Made-up lines: two of them hold nothing but blanks, one is empty.
+    for name, lines in {"a": ["k,n", "x,1", "   ", "", "y,z"], "b": ["k,n", "\t ", "z,3"], "good": ["k,n", "x,1", "", "z,3"]}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines) + "\n")
+    schema, dirty = "k string, n int", [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")]
+    rows = readers.read_csv_permissive(spark, dirty, schema).collect()
+    assert sorted(r["_corrupt_record"] for r in rows if r["_corrupt_record"]) == ["\t ", "   ", "y,z"] and len(rows) == 5
+    assert sorted(map(tuple, readers.read_csv_drop_malformed(spark, dirty, schema).collect())) == [("x", 1), ("z", 3)]
+    good = readers.quarantine_bad_records(spark, dirty, schema, str(tmp_path / "bad"))
+    assert good.count() == 2
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "bad" / "rejected")).collect())) == [("a.csv", "   "), ("a.csv", "y,z"), ("b.csv", "\t ")]
+    assert readers.read_csv_failfast(spark, str(tmp_path / "good.csv"), schema).count() == 2
+    with pytest.raises(Exception, match="nothing but blanks"):
+        readers.read_csv_failfast(spark, dirty[1], schema).collect()

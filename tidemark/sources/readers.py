@@ -55,17 +55,30 @@ def with_corrupt_column(schema: StructType | str, name: str = CORRUPT_COLUMN) ->
 _EVERY_COLUMN = {"columnPruning": "false"}
 
 
+def _parsed_lines(spark: SparkSession, path: str | Sequence[str], schema: StructType | str, corrupt_column: str, **options) -> DataFrame:
+    """Lines with any text: typed, or with their raw text in ``corrupt_column``."""
+    return read_csv_typed(spark, path, with_corrupt_column(schema, corrupt_column),
+                          mode="PERMISSIVE", columnNameOfCorruptRecord=corrupt_column, **_EVERY_COLUMN, **options)
+
+
+def _blank_lines(spark: SparkSession, path: str | Sequence[str], **options) -> DataFrame:
+    """(``value``): lines of nothing but blanks, which Spark's CSV reader passes over as if they were empty."""
+    return spark.read.options(**options).text(path).where(F.col("value").rlike(r"^[\x00-\x20]+\z"))
+
+
 def read_csv_permissive(spark: SparkSession, path: str | Sequence[str], schema: StructType | str,
                         corrupt_column: str = CORRUPT_COLUMN, **options) -> DataFrame:
     """Keep malformed lines as rows; their raw text lands in ``corrupt_column``.
 
     A line is malformed when its field count differs from the schema or a
-    value does not fit its type.  Spark only detects malformed lines in the
-    columns a query parses, so this scan always parses every column.  A query may not select the corrupt column alone from the
-    raw files; save or cache the parsed rows first.
+    value does not fit its type; a line of blanks is as well, and an empty one is
+    no record.  Spark only detects malformed lines in the columns a query
+    parses, so this scan always parses every column.  A query may not select the
+    corrupt column alone from the raw files; save or cache the parsed rows first.
     """
-    return read_csv_typed(spark, path, with_corrupt_column(schema, corrupt_column),
-                          mode="PERMISSIVE", columnNameOfCorruptRecord=corrupt_column, **_EVERY_COLUMN, **options)
+    parsed = _parsed_lines(spark, path, schema, corrupt_column, **options)
+    blank = _blank_lines(spark, path, **options).withColumnRenamed("value", corrupt_column)
+    return parsed.unionByName(blank, allowMissingColumns=True)
 
 
 def read_csv_drop_malformed(spark: SparkSession, path: str | Sequence[str],
@@ -79,15 +92,17 @@ def read_csv_drop_malformed(spark: SparkSession, path: str | Sequence[str],
     64-bit value), which keeps all columns parsed.
     """
     s = _schema(schema)
-    raw = read_csv_permissive(spark, path, s, **options)
+    raw = _parsed_lines(spark, path, s, CORRUPT_COLUMN, **options)
     every_column = F.xxhash64(*[F.col(c) for c in s.fieldNames()]) >= F.lit(-(2 ** 63))
     return raw.where(F.col(CORRUPT_COLUMN).isNull() & every_column).select(*s.fieldNames())
 
 
 def read_csv_failfast(spark: SparkSession, path: str | Sequence[str], schema: StructType | str,
                       **options) -> DataFrame:
-    """Fail the job at the first malformed line (when the data is read)."""
-    return read_csv_typed(spark, path, schema, mode="FAILFAST", **_EVERY_COLUMN, **options)
+    """Fail the job at the first malformed line (when the data is read); a line of blanks is one."""
+    parsed = read_csv_typed(spark, path, schema, mode="FAILFAST", **_EVERY_COLUMN, **options)
+    refused = _blank_lines(spark, path, **options).where(F.raise_error(F.lit("malformed line: it holds nothing but blanks")).isNull())
+    return parsed.unionByName(refused.drop("value"), allowMissingColumns=True)
 
 
 def validate_fully(df: DataFrame) -> DataFrame:
@@ -110,9 +125,10 @@ def quarantine_bad_records(spark: SparkSession, path: str | Sequence[str],
     s = _schema(schema)
     name = F.col("_metadata.file_name") if file_name is None else file_name
     every_column = F.xxhash64(*[F.col(c) for c in s.fieldNames()]) >= F.lit(-(2 ** 63))
-    (read_csv_permissive(spark, path, s, **options)
+    (_parsed_lines(spark, path, s, CORRUPT_COLUMN, **options)
      .where(F.col(CORRUPT_COLUMN).isNotNull() & every_column)
      .select(name.alias("file_name"), F.col(CORRUPT_COLUMN).alias("line"))
+     .unionAll(_blank_lines(spark, path, **options).select(name, "value"))
      .write.mode("errorifexists").parquet(f"{bad_path.rstrip('/')}/rejected"))
     return read_csv_drop_malformed(spark, path, s, **options)
 
