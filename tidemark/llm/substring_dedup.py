@@ -10,15 +10,20 @@ length of the prefix it shares with the one before, and the rest.  A loser tree
 merges the runs.  It knows how long a prefix each candidate shares with the last
 suffix that left the tree, and compares bytes behind that prefix only.  The
 shared prefixes of the merged suffixes then tell which windows around an anchor
-are equal, and so the first document of each.
+are equal, and so the first document of each.  These answers go back to the run
+that a suffix came from.  A run has each suffix once, with the places of all its
+copies, so a passage costs one answer per run, however many documents hold it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +38,8 @@ _BITS = 27
 _CHUNK_BYTES = 1 << 19  # so that passes over a chunk stay in the cache
 _RUN_BYTES = 8 << 20
 _PART_SUFFIXES = 300_000
+_PART_BYTES = 32 << 20  # of text whose grams are counted in one task
+_BLOCK = 50_000  # suffixes whose windows are compared at once
 _BASE = 0x9E3779B97F4A7C15
 _NONE = np.iinfo(np.int64).max
 
@@ -87,17 +94,7 @@ def _contexts(chunk: spans.Chunk, places: np.ndarray) -> tuple[np.ndarray, np.nd
     return rows, text_of
 
 
-def _name(rows: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each row of bytes."""
-    padded = np.zeros((len(rows), -(-rows.shape[1] // 8) * 8), np.uint8)
-    padded[:, :rows.shape[1]] = rows
-    total = np.zeros(len(rows), np.uint64)
-    for eight in padded.view("<u8").T:
-        total = spans.mix(total * np.uint64(_BASE) + eight)
-    return total
-
-
-def merged(runs: list[tuple[list[int], list[bytes], list]]) -> Iterator[tuple[int, bytes, object]]:
+def merged(runs: list[tuple[Iterable[int], Iterable[bytes], Iterable]]) -> Iterator[tuple[int, bytes, object]]:
     """Merge sorted runs of (shared prefix, key, value) into one, with the same kind of prefixes.
 
     All keys have the same length.  A loser tree holds, for each run's next key,
@@ -105,7 +102,7 @@ def merged(runs: list[tuple[list[int], list[bytes], list]]) -> Iterator[tuple[in
     """
     size = 1 << max(0, len(runs) - 1).bit_length()
     end = (-1, b"", None, 0)
-    nexts = [zip(*run, [i] * len(run[1])) for i, run in enumerate(runs)]
+    nexts = [zip(*run, repeat(i)) for i, run in enumerate(runs)]
 
     def play(a, b):
         """(winner, loser) of two candidates; the loser then says what it shares with the winner."""
@@ -133,135 +130,219 @@ def merged(runs: list[tuple[list[int], list[bytes], list]]) -> Iterator[tuple[in
         best, node = next(nexts[run], end), (size + run) >> 1
         while node:
             other = losers[node]
-            if best[0] <= other[0]:
+            if best[0] < other[0]:
+                best, losers[node] = other, best
+            elif best[0] == other[0]:
                 best, losers[node] = play(best, other)
             node >>= 1
 
 
-def _runs(documents: DataFrame, repeated, parts: int) -> DataFrame:
-    """(id, text) rows as front-coded sorted runs, one per part and about ``_RUN_BYTES`` of text."""
+def _shared_grams(texts: DataFrame) -> DataFrame:
+    """(``gram``, ``n``): anchor grams that several documents hold, by 32 bits of their hash, and how often they occur."""
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _PART_BYTES
+
+    def pack(held: list) -> pa.RecordBatch:
+        grams, docs = (np.concatenate(x) for x in zip(*held))
+        part = (grams >> np.uint64(32)).astype(np.int64) % parts
+        order = np.lexsort((grams, part))
+        grams, part, docs = grams[order], part[order], docs[order]
+        starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[:len(grams)])
+        low, high = (f.reduceat(docs, starts) if len(starts) else docs for f in (np.minimum, np.maximum))
+        columns = grams[starts].astype(np.uint32), low, high - low, np.diff(np.append(starts, len(grams))).astype(np.int32)
+        cuts = np.flatnonzero(np.append(True, np.diff(part[starts]) != 0)[:len(starts)])
+        ends = np.append(cuts[1:], len(starts))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(part[starts][cuts], pa.int64()), *(pa.array([c[i:j].tobytes() for i, j in zip(cuts, ends)], pa.binary()) for c in columns)],
+            ["part", "gram", "low", "more", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for chunk in spans.chunks(batch.column(1), _CHUNK_BYTES):
+                places, found = _anchors(chunk)
+                held.append((found, ids[chunk.first + np.searchsorted(chunk.offsets, places, side="right") - 1]))
+                size += len(chunk.data)
+                if size >= _RUN_BYTES:
+                    yield pack(held)
+                    held, size = [], 0
+        if held:
+            yield pack(held)
+
+    def count(table: pa.Table) -> pa.Table:
+        gram, low, more, n = (np.frombuffer(b"".join(table.column(c).to_pylist()), kind)
+                              for c, kind in (("gram", np.uint32), ("low", np.int64), ("more", np.int64), ("n", np.int32)))
+        order = np.argsort(gram, kind="stable")
+        starts = np.flatnonzero(np.append(True, np.diff(gram[order]) != 0)[:len(gram)])
+        shared = np.minimum.reduceat(low[order], starts) < np.maximum.reduceat((low + more)[order], starts)
+        return pa.table({"gram": gram[order][starts][shared].astype(np.int64), "n": np.add.reduceat(n[order].astype(np.int64), starts)[shared]})
+
+    packed = texts.select("doc_id", "text").mapInArrow(run, "part bigint, gram binary, low binary, more binary, n binary")
+    return packed.groupBy("part").applyInArrow(count, "gram bigint, n bigint")
+
 
-        def flush() -> pa.RecordBatch:
-            rows, part, doc = (np.concatenate(x) for x in zip(*held))
-            name = _name(rows)
-            order = np.lexsort((doc, name))
-            new = np.append(True, np.diff(name[order]) != 0)[:len(order)]
-            first = order[new]
-            last_doc = doc[order[np.append(np.flatnonzero(new)[1:], len(order)) - 1]] if len(order) else doc
-            rows, part, doc = rows[first], part[first], np.column_stack([doc[first], last_doc])
-            keys = rows.view(f"V{_WIDTH}").ravel().tolist()
-            order = np.array(sorted(range(len(keys)), key=keys.__getitem__), np.int64)
-            out = []
-            for p in np.unique(part):
-                own = order[part[order] == p]
-                r = rows[own]
-                shared = np.append(0, (r[1:] != r[:-1]).argmax(axis=1)).astype(np.uint8)
-                out.append({"part": int(p), "shared": shared.tobytes(), "rest": r[np.arange(_WIDTH) >= shared[:, None]].tobytes(),
-                            "docs": doc[own].tobytes()})
-            return pa.RecordBatch.from_pylist(out, pa.schema([("part", pa.int32()), ("shared", pa.binary()), ("rest", pa.binary()), ("docs", pa.binary())]))
+_RUN_SCHEMA = pa.schema([("run", pa.int64()), ("part", pa.int64()), ("shared", pa.binary()), ("rest", pa.binary()), ("docs", pa.binary()),
+                         ("copies", pa.binary()), ("texts", pa.binary()), ("places", pa.binary()), ("ids", pa.binary()), ("rows", pa.binary())])
 
+
+def _runs(documents: DataFrame, repeated, parts: int) -> DataFrame:
+    """(id, text, row) rows as front-coded sorted runs, one per part and about ``_RUN_BYTES`` of text.
+
+    ``docs`` has the first and last document of each suffix, ``copies`` how often
+    it occurs, ``texts`` and ``places`` where.  The first part of a run also has
+    the ``ids`` and ``rows`` of its texts.
+    """
+    def pack(number: int, held: list, ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
+        rows, part, text, at = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(rows.view(f"S{_WIDTH}").ravel(), kind="stable")
+        order = order[np.argsort(part[order], kind="stable")]
+        rows, part, text, at = rows[order], part[order], text[order].astype(np.int32), at[order].astype(np.int32)
+        starts = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[:len(rows)])
+        if not len(starts):
+            return pa.RecordBatch.from_pylist([], _RUN_SCHEMA)
+        docs = np.column_stack([f.reduceat(ids[text], starts) for f in (np.minimum, np.maximum)])
+        bounds, rows, part = np.append(starts, len(rows)), rows[starts], part[starts]
+        cuts = np.flatnonzero(np.append(True, np.diff(part) != 0)).tolist()
+        out = []
+        for i, j in zip(cuts, [*cuts[1:], len(part)]):
+            own, held_at = rows[i:j], slice(bounds[i], bounds[j])
+            shared = np.append(0, (own[1:] != own[:-1]).argmax(axis=1)).astype(np.uint8)
+            out.append({"run": number, "part": int(part[i]), "shared": shared.tobytes(), "rest": own[np.arange(_WIDTH) >= shared[:, None]].tobytes(),
+                        "docs": docs[i:j].tobytes(), "copies": np.diff(bounds[i:j + 1]).astype(np.int32).tobytes(),
+                        "texts": text[held_at].tobytes(), "places": at[held_at].tobytes()})
+        out[0] |= {"ids": ids.tobytes(), "rows": keys.tobytes()}
+        return pa.RecordBatch.from_pylist(out, _RUN_SCHEMA)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        held, texts, size, count = [], [], 0, 0
         for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            ids, keys = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
             for chunk in spans.chunks(batch.column(1), _CHUNK_BYTES):
                 places, grams = _anchors(chunk)
                 keep = membership.possible(repeated.value, grams, _BITS)
                 rows, text_of = _contexts(chunk, places[keep])
-                held.append((rows, (grams[keep] >> np.uint64(32)).astype(np.int64) % parts, ids[chunk.first + text_of]))
+                held.append((rows, (grams[keep] >> np.uint64(32)).astype(np.int64) % parts, count + text_of, places[keep] - chunk.offsets[text_of]))
+                texts.append((ids[chunk.first:chunk.last], keys[chunk.first:chunk.last]))
+                count += chunk.last - chunk.first
                 size += len(chunk.data)
                 if size >= _RUN_BYTES:
-                    yield flush()
-                    held, size = [], 0
+                    yield pack(number, held, *(np.concatenate(x) for x in zip(*texts)))
+                    number += 1
+                    held, texts, size, count = [], [], 0, 0
         if held:
-            yield flush()
+            yield pack(number, held, *(np.concatenate(x) for x in zip(*texts)))
 
-    return documents.mapInArrow(run, "part int, shared binary, rest binary, docs binary")
+    return documents.mapInArrow(run, "run bigint, part bigint, shared binary, rest binary, docs binary, copies binary, texts binary, "
+                                     "places binary, ids binary, rows binary")
 
 
-def _firsts(table: pa.Table) -> pa.Table:
-    """Merge the runs of a part; for each suffix, the first documents of the windows around its anchor."""
-    runs = []
-    for shared, rest, docs in zip(*(table.column(c).to_pylist() for c in ("shared", "rest", "docs"))):
-        keys, at, key = [], 0, b""
-        for n in shared:
-            key = key[:n] + rest[at:at + _WIDTH - n]
-            at += _WIDTH - n
-            keys.append(key)
-        runs.append((list(shared), keys, np.frombuffer(docs, np.int64).reshape(-1, 2).tolist()))
-    shared, keys, docs = (list(x) for x in zip(*merged(runs))) if runs else ([], [], [])
-    shared, docs = np.array(shared, np.int64), np.array(docs, np.int64).reshape(-1, 2)
-    rows = np.frombuffer(b"".join(keys), np.uint8).reshape(-1, _WIDTH)
+def _keys(shared: bytes, rest: bytes) -> Iterator[bytes]:
+    """The suffixes of a front-coded run, one at a time."""
+    at, key = 0, b""
+    for n in shared:
+        key = key[:n] + rest[at:at + _WIDTH - n]
+        at += _WIDTH - n
+        yield key
+
+
+def _reach(rows: np.ndarray, shared: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(suffix, doc, low, high): windows that start ``low`` to ``high`` bytes before the anchor also start in ``doc`` or an earlier one."""
     after, before, left = rows[:, -2], rows[:, -1], np.zeros(len(rows), np.uint64)
     first = np.full((len(rows), _BEFORE + 1), _NONE)
     for o in range(_BEFORE + 1):  # windows that start ``o`` bytes before the anchor
         if o:
             left = left * np.uint64(_BASE) + rows[:, LENGTH + o - 1] + np.uint64(1)
         valid = np.flatnonzero((after >= LENGTH - o) & (before >= o))
+        if not len(valid):
+            continue
         window = spans.mix(np.cumsum(shared < LENGTH - o).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + spans.mix(left))[valid]
-        order = np.lexsort((docs[valid, 0], window))
-        opens = np.append(True, np.diff(window[order]) != 0)[:len(order)]
-        first[valid[order], o] = docs[valid[order], 0][np.flatnonzero(opens)][np.cumsum(opens) - 1] if len(order) else 0
-    again = np.flatnonzero(first.min(axis=1, initial=_NONE) < docs[:, 1])
-    names, first = _name(rows[again]).view(np.int64), first[again]
-    held = first != _NONE
-    lowest, highest = first.min(axis=1, initial=_NONE), np.where(held, first, -1).max(axis=1, initial=-1)
-    # For each first document, in order: how far the windows reach that begin there or earlier.
-    one = np.flatnonzero(lowest == highest)
-    steps = [np.column_stack([lowest[one], held[one].argmax(axis=1), _BEFORE - held[one][:, ::-1].argmax(axis=1)])]
-    several, counts = np.flatnonzero(lowest != highest), []
-    for own in first[several]:
-        found = np.unique(own[own != _NONE])
-        reach = own[None, :] <= found[:, None]
-        steps.append(np.column_stack([found, reach.argmax(axis=1), _BEFORE - reach[:, ::-1].argmax(axis=1)]))
-        counts.append(len(found))
-    doc, low, high = np.concatenate(steps).T
-    fields = pa.StructArray.from_arrays([pa.array(doc), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))], ["doc", "low", "high"])
-    bounds = np.cumsum(np.concatenate([[0], np.ones(len(one), np.int64), np.array(counts, np.int64)])).astype(np.int32)
-    return pa.table({"name": names[np.concatenate([one, several])], "steps": pa.ListArray.from_arrays(bounds, fields)})
+        order = np.argsort(window)
+        opens = np.append(True, np.diff(window[order]) != 0)
+        first[valid[order], o] = np.minimum.reduceat(docs[valid[order], 0], np.flatnonzero(opens))[np.cumsum(opens) - 1]
+    again = np.flatnonzero(first.min(axis=1) < docs[:, 1])
+    first, last, steps = first[again], docs[again, 1], []
+    for o in range(_BEFORE + 1):
+        doc = first[:, o]
+        new = np.flatnonzero(doc < last)
+        new = new[(first[new, :o] != doc[new, None]).all(axis=1)]
+        reach = first[new] <= doc[new, None]
+        steps.append((again[new], doc[new], reach.argmax(axis=1), _BEFORE - reach[:, ::-1].argmax(axis=1)))
+    return tuple(np.concatenate(x) for x in zip(*steps))
+
+
+def _firsts(table: pa.Table) -> pa.Table:
+    """Merge the runs of a part; tell each run which windows around its suffixes start in which document first."""
+    runs, ends = [], [0]
+    for shared, rest in zip(*(table.column(c).to_pylist() for c in ("shared", "rest"))):
+        ends.append(ends[-1] + len(shared))
+        runs.append((shared, _keys(shared, rest), range(ends[-2], ends[-1])))
+    prefixes, rows, source = bytearray(), bytearray(), array("q")
+    for n, key, number in merged(runs):
+        prefixes.append(n)
+        rows += key
+        source.append(number)
+    shared, rows, source = np.frombuffer(prefixes, np.uint8), np.frombuffer(rows, np.uint8).reshape(-1, _WIDTH), np.frombuffer(source, np.int64)
+    docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64).reshape(-1, 2)
+    steps, start = [], 0
+    grams = np.append(np.flatnonzero(shared < GRAM), len(shared))  # windows are never equal across grams
+    while start < len(shared):
+        end = int(grams[min(np.searchsorted(grams, start + _BLOCK), len(grams) - 1)])
+        which, *reach = _reach(rows[start:end], shared[start:end], docs[source[start:end]])
+        steps.append((source[start + which], *reach))
+        start = end
+    suffix, doc, low, high = (np.concatenate(x) for x in zip(*steps))
+    order = np.argsort(suffix, kind="stable")
+    suffix, columns = suffix[order], (doc[order], low[order].astype(np.uint8), high[order].astype(np.uint8))
+    cuts = np.searchsorted(suffix, ends)
+    own = np.flatnonzero(np.diff(cuts))
+    columns = ((suffix - np.repeat(ends[:-1], np.diff(cuts))).astype(np.int32), *columns)
+    return pa.table({"run": table.column("run").combine_chunks().take(pa.array(own)), "part": table.column("part").combine_chunks().take(pa.array(own)),
+                     **{name: pa.array([c[cuts[i]:cuts[i + 1]].tobytes() for i in own], pa.binary())
+                        for name, c in zip(("suffix", "doc", "low", "high"), columns)}})
+
+
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
+def _repeats(run: pa.Table, answers: pa.Table) -> pa.Table:
+    """(``row``, ``spans``): the byte ranges of a run's texts that start in an earlier document, merged and in order."""
+    parts = {part: i for i, part in enumerate(run.column("part").to_pylist())}
+    ids, keys = (np.frombuffer(b"".join(x or b"" for x in run.column(c).to_pylist()), np.int64) for c in ("ids", "rows"))
+    found = [(np.zeros(0, np.int64),) * 3]
+    for part, *packed in zip(*(answers.column(c).to_pylist() for c in ("part", "suffix", "doc", "low", "high"))):
+        suffix, doc, low, high = (np.frombuffer(x, kind) for x, kind in zip(packed, (np.int32, np.int64, np.uint8, np.uint8)))
+        copies, texts, places = (np.frombuffer(run.column(c)[parts[part]].as_py(), np.int32).astype(np.int64) for c in ("copies", "texts", "places"))
+        n = copies[suffix]
+        step = np.repeat(np.arange(len(n)), n)
+        at = np.arange(len(step)) + np.repeat((np.cumsum(copies) - copies)[suffix] - (np.cumsum(n) - n), n)
+        keep = doc[step] < ids[texts[at]]
+        step, at = step[keep], at[keep]
+        found.append((texts[at], places[at] - high[step], places[at] - low[step] + LENGTH))
+    text, start, end = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((start, text))
+    text, start, end = text[order], start[order], end[order]
+    furthest = np.maximum.accumulate((text << 32) + end)
+    opens = np.flatnonzero(np.append(True, (text[1:] << 32) + start[1:] > furthest[:-1])[:len(text)])
+    closes = np.append(opens[1:], len(text))[:len(opens)] - 1
+    text, start, end = text[opens], start[opens], furthest[closes] & 0xFFFFFFFF
+    bounds = np.flatnonzero(np.append(True, np.diff(text) != 0)[:len(text)])
+    ranges = pa.StructArray.from_arrays([pa.array(start), pa.array(end)], ["start", "end"])
+    return pa.table({"row": keys[text[bounds]], "spans": pa.ListArray.from_arrays(pa.array(np.append(bounds, len(text)).astype(np.int32)), ranges)})
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(``row``, ``spans``): [start, end) byte ranges per (``doc_id``, ``text``, ``row``) row that an earlier document holds."""
-    known = documents.where("doc_id is not null and text is not null")
-
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for chunk in spans.chunks(batch.column(1), _CHUNK_BYTES):
-                places, found = _anchors(chunk)
-                doc = ids[chunk.first + np.searchsorted(chunk.offsets, places, side="right") - 1]
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(doc)], ["gram", "doc"])
-
-    texts = known.select(F.col("doc_id").cast("long"), "text")
-    shared = saved(texts.mapInArrow(grams, "gram bigint, doc bigint").groupBy("gram")
-                   .agg(F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("n")).where("low <> high").select("gram", "n"), "shared-grams")
-    context = documents.sparkSession.sparkContext
-    repeated = context.broadcast(membership.bitmap(shared, "gram", _BITS))  # 16 MB
+    texts = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text", "row")
+    shared = saved(_shared_grams(texts), "shared-grams")
+    repeated = documents.sparkSession.sparkContext.broadcast(membership.bitmap(shared, "gram", _BITS))  # 16 MB
     parts = 1 + (shared.agg(F.sum("n")).first()[0] or 0) // _PART_SUFFIXES
-    firsts = saved(_runs(texts, repeated, parts).groupBy("part").applyInArrow(
-        _firsts, "name bigint, steps array<struct<doc: bigint, low: int, high: int>>"), "first-documents")
-    wanted = context.broadcast(membership.bitmap(firsts, "name", _BITS))  # 16 MB
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, rows = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 2))
-            for chunk in spans.chunks(batch.column(1), _CHUNK_BYTES):
-                at, found = _anchors(chunk)
-                at = at[membership.possible(repeated.value, found, _BITS)]
-                contexts, text_of = _contexts(chunk, at)
-                name = _name(contexts)
-                keep = membership.possible(wanted.value, name, _BITS)
-                at, text_of = at[keep], text_of[keep]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(name[keep].view(np.int64)), pa.array(ids[chunk.first + text_of]), pa.array(rows[chunk.first + text_of]),
-                     pa.array(at - chunk.offsets[text_of])], ["name", "doc", "row", "at"])
-
-    anchors = known.select(F.col("doc_id").cast("long"), "text", "row").mapInArrow(places, "name bigint, doc bigint, row bigint, at bigint")
-    earlier = F.element_at(F.filter("steps", lambda s: s["doc"] < F.col("doc")), -1)
-    return (anchors.join(firsts, "name").where(F.col("steps")[0]["doc"] < F.col("doc")).select("row", "at", earlier.alias("s"))
-            .groupBy("row").agg(F.collect_set(F.struct((F.col("at") - F.col("s.high")).alias("start"),
-                                                       (F.col("at") - F.col("s.low") + LENGTH).alias("end"))).alias("spans")))
+    runs = saved(_runs(texts, repeated, parts), "suffix-runs")
+    answers = (runs.select("run", "part", "shared", "rest", "docs").groupBy("part")
+               .applyInArrow(_firsts, "run bigint, part bigint, suffix binary, doc binary, low binary, high binary"))
+    found = (runs.select("run", "part", "copies", "texts", "places", "ids", "rows").groupBy("run").cogroup(answers.groupBy("run"))
+             .applyInArrow(_repeats, "row bigint, spans array<struct<start: bigint, end: bigint>>"))
+    return saved(found.groupBy("row").agg(F.first("spans").alias("spans")), "repeated-spans")  # equal rows have equal spans
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
@@ -275,7 +356,6 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     keyed = documents.select("doc_id", "text", F.xxhash64(row_key(documents)).alias("row"))
     joined = keyed.join(repeated_spans(keyed), "row", "left").select("doc_id", "text", "spans")
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    ranges = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -291,7 +371,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append([{"start": a, "end": b} for a, b in runs])
                 sizes.append(len(data))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, ranges), pa.array(kept, pa.binary())],
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, _SPANS), pa.array(kept, pa.binary())],
                                              ["doc_id", "n_bytes", "spans", "kept"])
 
     return joined.mapInArrow(run, f"doc_id {id_type}, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
