@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import membership, spans
-from tidemark.llm.tables import row_key, saved, table
+from tidemark.llm.tables import kept_meanwhile, row_key, saved, table
 
 LENGTH = 50
 GRAM = 20
@@ -207,7 +207,7 @@ def _runs(documents: DataFrame, repeated, parts: int) -> DataFrame:
         for i, j in zip(cuts, [*cuts[1:], len(part)]):
             own, held_at = rows[i:j], slice(bounds[i], bounds[j])
             shared = np.append(0, (own[1:] != own[:-1]).argmax(axis=1)).astype(np.uint8)
-            out.append({"run": number, "part": int(part[i]), "shared": shared.tobytes(), "rest": own[np.arange(_WIDTH) >= shared[:, None]].tobytes(),
+            out.append({"run": number, "part": int(part[i]), "shared": shared.tobytes(), "rest": pa.compress(own[np.arange(_WIDTH) >= shared[:, None]].tobytes(), "zstd", asbytes=True),
                         "docs": docs[i:j].tobytes(), "copies": np.diff(bounds[i:j + 1]).astype(np.int32).tobytes(),
                         "texts": text[held_at].tobytes(), "places": at[held_at].tobytes()})
         out[0] |= {"ids": ids.tobytes(), "rows": keys.tobytes()}
@@ -239,6 +239,7 @@ def _runs(documents: DataFrame, repeated, parts: int) -> DataFrame:
 
 def _keys(shared: bytes, rest: bytes) -> Iterator[bytes]:
     """The suffixes of a front-coded run, one at a time."""
+    rest = pa.decompress(rest, _WIDTH * len(shared) - sum(shared), "zstd", asbytes=True)
     at, key = 0, b""
     for n in shared:
         key = key[:n] + rest[at:at + _WIDTH - n]
@@ -337,12 +338,12 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     shared = saved(_shared_grams(texts), "shared-grams")
     repeated = documents.sparkSession.sparkContext.broadcast(membership.bitmap(shared, "gram", _BITS))  # 16 MB
     parts = 1 + (shared.agg(F.sum("n")).first()[0] or 0) // _PART_SUFFIXES
-    runs = saved(_runs(texts, repeated, parts), "suffix-runs")
-    answers = (runs.select("run", "part", "shared", "rest", "docs").groupBy("part")
-               .applyInArrow(_firsts, "run bigint, part bigint, suffix binary, doc binary, low binary, high binary"))
-    found = (runs.select("run", "part", "copies", "texts", "places", "ids", "rows").groupBy("run").cogroup(answers.groupBy("run"))
-             .applyInArrow(_repeats, "row bigint, spans array<struct<start: bigint, end: bigint>>"))
-    return saved(found.groupBy("row").agg(F.first("spans").alias("spans")), "repeated-spans")  # equal rows have equal spans
+    with kept_meanwhile(_runs(texts, repeated, parts), "suffix-runs") as runs:
+        answers = (runs.select("run", "part", "shared", "rest", "docs").groupBy("part")
+                   .applyInArrow(_firsts, "run bigint, part bigint, suffix binary, doc binary, low binary, high binary"))
+        found = (runs.select("run", "part", "copies", "texts", "places", "ids", "rows").groupBy("run").cogroup(answers.groupBy("run"))
+                 .applyInArrow(_repeats, "row bigint, spans array<struct<start: bigint, end: bigint>>"))
+        return saved(found.groupBy("row").agg(F.first("spans").alias("spans")), "repeated-spans")  # equal rows have equal spans
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +21,26 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs a re-read, not a recomputation,
     and a second use of the rows sees the same ones.
     """
-    path = work_path(df.sparkSession, name)
+    return _written(df, work_path(df.sparkSession, name))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def kept_meanwhile(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like :func:`saved`, for a table that is removed when the block ends; save what is made from it before."""
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    try:
+        yield _written(df, path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 #: A column name that input tables are not expected to have.
 ROW_KEY = "__row_key"
 
