@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.oracle import compare, duck
-from tidemark.plans import devices, edits, flights, invoices, pageviews, people, products, ratings, retail, sales
+from tidemark.plans import devices, edits, flights, invoices, pageviews, people, products, ratings, retail, sales, warehouse
 
 CASES = [
     (flights.routes_by_count, flights.ROUTES_BY_COUNT_SQL),
@@ -73,6 +73,10 @@ CASES = [
     (edits.daily_top_pages, edits.DAILY_TOP_PAGES_SQL),
     (edits.hop_tables_audit, edits.HOP_TABLES_SQL),
     (edits.arrival_delay, edits.ARRIVAL_DELAY_SQL),
+    (pageviews.minute_series, pageviews.MINUTE_SERIES_SQL),
+    (warehouse.star_schema, warehouse.STAR_SCHEMA_SQL),
+    (warehouse.reload_days, warehouse.RELOAD_DAYS_SQL),
+    (warehouse.forget_customers, warehouse.FORGET_CUSTOMERS_SQL),
 ]
 
 

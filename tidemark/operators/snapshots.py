@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.temporal import as_utc_instant
+from tidemark.session import broadcast_if_small
 
 SNAPSHOT_COLUMNS = ("snapshot_id", "snapshot_time", "operation")
 # Default retention before a superseded snapshot may be removed: seven days.
@@ -92,3 +93,35 @@ def expire_snapshots(spark: SparkSession, table: str, retain_hours: float = DEFA
     for sid in doomed:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (snapshot_id={int(sid)})")
     return snapshot_history(spark, table)
+
+
+def erase_from_snapshots(spark: SparkSession, table: str, doomed: DataFrame, column: str,
+                         max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Remove every row whose ``column`` is in ``doomed`` from all stored states.
+
+    Returns ``rows_removed`` and the ``rows`` left per state.  Only states that hold such rows are
+    rewritten, and their old files go.  Rows with a NULL stay.  A state that loses all its rows
+    stays in the catalog as an empty one, without a time in the history.
+    """
+    ids = broadcast_if_small(doomed.select(F.col(column).alias("__doomed")).where("__doomed is not null").distinct(), max_broadcast_rows)
+    states = spark.table(table)
+    hit = states[column] == F.col("__doomed")
+    found = (states.join(ids, hit, "left").groupBy(*SNAPSHOT_COLUMNS)
+             .agg(F.count("__doomed").alias("rows_removed"), F.count_if(F.col("__doomed").isNull()).alias("rows")))
+    counts = found.collect()  # one row per state
+    changed = [r["snapshot_id"] for r in counts if r["rows_removed"]]
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "dynamic")
+    try:
+        if changed:
+            kept = states.where(F.col("snapshot_id").isin(changed)).join(ids, hit, "left_anti")
+            kept.hint("rebalance", "snapshot_id").write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(setting, before)
+    for row in counts:
+        if not row["rows"]:
+            spark.sql(f"ALTER TABLE {table} DROP PARTITION (snapshot_id={row['snapshot_id']})")
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION (snapshot_id={row['snapshot_id']})")
+    spark.catalog.refreshTable(table)
+    return spark.createDataFrame(counts, found.schema)

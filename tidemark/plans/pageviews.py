@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.temporal import parse_iso_timestamp
@@ -123,6 +123,13 @@ FROM page_views GROUP BY ALL
 """
 
 
+def readable_views(pv: DataFrame) -> DataFrame:
+    """(``site``, ``event_time``, ``requests``) of the rows that have a readable time, with ``T`` or a blank, and requests."""
+    fits = F.col("timestamp").rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z")
+    time = parse_iso_timestamp(F.when(fits, F.translate("timestamp", " ", "T")))
+    return pv.select("site", time.alias("event_time"), "requests").where("event_time is not null and requests is not null")
+
+
 def traffic_spikes(spark: SparkSession, data_dir: str, factor: float = 10) -> DataFrame:
     """Page views with over ``factor`` times the median requests of their site at that hour of the day.
 
@@ -130,11 +137,7 @@ def traffic_spikes(spark: SparkSession, data_dir: str, factor: float = 10) -> Da
     requests are left out.  Medians come from counts per value, so a busy site
     sends few rows to any task.
     """
-    pv = read_dataset(spark, data_dir, "page_views")
-    fits = F.col("timestamp").rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}\z")
-    time = parse_iso_timestamp(F.when(fits, F.translate("timestamp", " ", "T")))
-    views = pv.select("site", time.alias("event_time"), "requests", F.hour(time).alias("hour")).where(
-        "event_time is not null and requests is not null")
+    views = readable_views(read_dataset(spark, data_dir, "page_views")).withColumn("hour", F.hour("event_time"))
     usual = views.groupBy("site", "hour").agg(F.median("requests").alias("usual_requests"))
     return (views.join(usual, ["site", "hour"]).where(F.col("requests") > factor * F.col("usual_requests"))
             .select("site", "event_time", "requests", "usual_requests"))
@@ -153,6 +156,43 @@ FROM v JOIN u ON v.site = u.site AND hour(v.event_time) = u.h WHERE requests > 1
 """
 
 
+def minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per site and minute, from its first to its last with data: ``records`` and their mean ``requests``.
+
+    Minutes without data lie on the straight line between their neighbours.  Neighbours
+    are looked for within a day, then among the first minutes of the site's days, so
+    no task gets all minutes of a site.
+    """
+    minute = F.date_trunc("minute", "event_time")
+    known = (readable_views(read_dataset(spark, data_dir, "page_views")).groupBy("site", minute.alias("minute"))
+             .agg(F.count(F.lit(1)).alias("records"), F.avg("requests").alias("requests")).withColumn("day", F.to_date("minute")))
+    point = F.struct("minute", "requests")
+    next_day = (known.groupBy("site", "day").agg(F.min(point).alias("first"))
+                .select("site", "day", F.lead("first").over(Window.partitionBy("site").orderBy("day")).alias("next_day")))
+    following = F.lead(point).over(Window.partitionBy("site", "day").orderBy("minute"))
+    steps = F.coalesce((F.unix_seconds("next.minute") - F.unix_seconds("minute")) / 60, F.lit(1)).cast("int")
+    return (known.withColumn("next", following).join(next_day, ["site", "day"])
+            .withColumn("next", F.coalesce("next", "next_day")).withColumn("steps", steps)
+            .withColumn("i", F.explode(F.sequence(F.lit(0), F.col("steps") - 1)))
+            .select("site", F.timestamp_seconds(F.unix_seconds("minute") + 60 * F.col("i")).alias("minute"),
+                    F.when(F.col("i") == 0, F.col("records")).otherwise(0).alias("records"),
+                    F.when(F.col("i") == 0, F.col("requests"))
+                    .otherwise(F.col("requests") + (F.col("next.requests") - F.col("requests")) * F.col("i") / F.col("steps")).alias("requests")))
+
+
+MINUTE_SERIES_SQL = """
+WITH v AS (
+  SELECT site, date_trunc('minute', try_strptime(replace(timestamp, ' ', 'T'), '%Y-%m-%dT%H:%M:%S')) AS minute, requests
+  FROM page_views WHERE regexp_full_match(timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}') AND requests IS NOT NULL
+), k AS (SELECT site, minute, COUNT(*) AS records, AVG(requests) AS requests FROM v WHERE minute IS NOT NULL GROUP BY ALL),
+s AS (SELECT site, unnest(generate_series(MIN(minute), MAX(minute), INTERVAL 1 MINUTE)) AS minute FROM k GROUP BY site)
+SELECT s.site, s.minute, CASE WHEN a.minute = s.minute THEN a.records ELSE 0 END AS records,
+       CASE WHEN a.minute = s.minute THEN a.requests
+            ELSE a.requests + (b.requests - a.requests) * (epoch(s.minute) - epoch(a.minute)) / (epoch(b.minute) - epoch(a.minute)) END AS requests
+FROM s ASOF JOIN k a ON s.site = a.site AND s.minute >= a.minute ASOF JOIN k b ON s.site = b.site AND s.minute <= b.minute
+"""
+
+
 def land_views(spark: SparkSession, tsv_path: str, parquet_path: str) -> DataFrame:
     """Convert tab-separated page-view files with a header into Parquet, overwriting.
 

@@ -39,6 +39,12 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "
      .partitionBy(*by).save(path))
 
 
+def replace_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Replace whole partitions of a stored dataset: those that ``df`` has rows for; files of all others stay as they are."""
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(path))
+
+
 def save_table(df: DataFrame, name: str, by: Sequence[str] = (), mode: str = "overwrite") -> None:
     """Create or replace a managed catalog table."""
     writer = df.write.mode(mode)
