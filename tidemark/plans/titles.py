@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.distance import distances_from
 from tidemark.sources.writers import save_table
 
 DIRECTOR = "director"
@@ -44,3 +45,16 @@ def build_title_mart(titles: DataFrame, ratings: DataFrame, credits: DataFrame,
     """Write the film warehouse table as ``table`` and read it."""
     save_table(title_mart(titles, ratings, credits, people), table)
     return titles.sparkSession.table(table)
+
+
+def people_distance(credits: DataFrame, people: DataFrame, start: str | None = None) -> DataFrame:
+    """Degrees of separation: how many shared titles lie between ``start`` and everybody who can be reached.
+
+    By default ``start`` is the person credited to the most titles, the least id of several.
+    """
+    if start is None:
+        titles = credits.select("imdb_title_id", "imdb_name_id").dropna().distinct().groupBy("imdb_name_id").count()
+        busiest = titles.orderBy(F.desc("count"), "imdb_name_id").first()
+        start = busiest and busiest["imdb_name_id"]
+    found = distances_from(credits, "imdb_title_id", "imdb_name_id", start).where("imdb_name_id is not null")
+    return found.join(people.select("imdb_name_id", "name"), "imdb_name_id", "left").select("imdb_name_id", "name", "distance")
