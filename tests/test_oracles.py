@@ -72,6 +72,7 @@ CASES = [
     (devices.daily_action_counts, devices.DAILY_ACTION_COUNTS_SQL),
     (edits.daily_top_pages, edits.DAILY_TOP_PAGES_SQL),
     (edits.hop_tables_audit, edits.HOP_TABLES_SQL),
+    (edits.page_sessions, edits.PAGE_SESSIONS_SQL),
     (edits.arrival_delay, edits.ARRIVAL_DELAY_SQL),
     (pageviews.minute_series, pageviews.MINUTE_SERIES_SQL),
     (warehouse.star_schema, warehouse.STAR_SCHEMA_SQL),

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tidemark.functions.nested import drop_nested_fields, expand_struct
 from tidemark.functions.temporal import as_utc_instant, local_to_utc, utc_to_local
 from tidemark.operators.ranking import top_positions
+from tidemark.operators.sessions import session_cells, sessions
 from tidemark.operators.upsert import enrich_with_dimension
 from tidemark.session import work_path
 from tidemark.sources.readers import read_dataset, stream_path
 from tidemark.streaming import medallion as m
-from tidemark.streaming.stored import create_stored, keep_keyed, latest, newest, result_store
+from tidemark.streaming.stored import create_stored, keep_keyed, latest, newest, newest_groups, result_store, store_batch
 
 
 def messages_path(data_dir: str) -> str:
@@ -91,19 +92,26 @@ def lambda_country_totals(spark: SparkSession, data_dir: str,
     return spark.read.schema(m.GOLD_SCHEMA).parquet(f"{root}/serving").orderBy(F.col("total").desc(), F.col("countryCode"))
 
 
-def page_edits(messages: DataFrame, copies_within: str | None = None) -> DataFrame:
-    """Article edits per day, wiki and page, each message counted once, on a table or a stream.
+def each_once(messages: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Messages without their copies, which have the same topic, partition and offset, on a table or a stream.
 
-    Messages of the same topic, partition and offset are copies.  To tell them,
-    a stream remembers a small key per message; ``copies_within`` bounds how long
-    (by the broker's time), if copies never come later than that.
+    To tell copies, a stream remembers a small key per message; ``copies_within``
+    bounds how long (by the broker's time), if copies never come later than that.
     """
     place = ["topic", "partition", "offset"]
     if copies_within:
-        once = messages.withWatermark("timestamp", copies_within).dropDuplicatesWithinWatermark(place)
-    else:
-        once = messages.dropDuplicates(place)
-    edits = m.to_bronze(once).where("namespace = 'article' and timestamp is not null and wikipedia is not null and page is not null")
+        return messages.withWatermark("timestamp", copies_within).dropDuplicatesWithinWatermark(place)
+    return messages.dropDuplicates(place)
+
+
+def dated_page_edits(messages: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Edits with a time, a wiki and a page, each message counted once."""
+    return m.to_bronze(each_once(messages, copies_within)).where("timestamp is not null and wikipedia is not null and page is not null")
+
+
+def page_edits(messages: DataFrame, copies_within: str | None = None) -> DataFrame:
+    """Article edits per day, wiki and page, each message counted once, on a table or a stream."""
+    edits = dated_page_edits(messages, copies_within).where("namespace = 'article'")
     return edits.groupBy(F.to_date("timestamp").alias("day"), "wikipedia", "page").agg(F.count(F.lit(1)).alias("edits"))
 
 
@@ -137,6 +145,36 @@ def daily_top_pages(spark: SparkSession, data_dir: str, k: int = 10, root: str |
     return keep_top_pages(spark, messages_path(data_dir), f"top_pages_{uuid.uuid4().hex[:12]}", f"{root}/checkpoint", k)
 
 
+def keep_page_sessions(spark: SparkSession, messages: str, table: str, checkpoint: str, pause_seconds: int = 3600,
+                       copies_within: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the stored sessions of page edits up to date with all new messages, and read them.
+
+    A session ends when a page has no edit for longer than the pause.  A second
+    table, ``<table>_cells``, holds the edits in a form that can be added to.  After
+    each batch, the sessions of the pages in it are made anew, so that late
+    edits count and can join two sessions.  A table keeps the pause it began with.
+    """
+    cells, page = f"{table}_cells", ["wikipedia", "page"]
+    schema = "wikipedia string, page string, session_start timestamp, session_end timestamp, edits bigint, users bigint"
+    create_stored(spark, table, spark.createDataFrame([], schema).schema)
+
+    def regroup(spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
+        known = newest(spark, cells, [*page, "cell", "user"]).join(changed.select(*page).distinct(), page, "left_semi")
+        found = sessions(known, page, "user", pause_seconds)
+        store_batch(found.withColumnsRenamed({"events": "edits", "members": "users"}), table, batch_id)
+
+    stream = m.stream_messages(spark, messages, max_files_per_trigger=max_files_per_trigger)
+    counted = session_cells(dated_page_edits(stream, copies_within), page, "timestamp", "user", pause_seconds)
+    keep_keyed(counted, cells, checkpoint, after=regroup).awaitTermination()
+    return newest_groups(spark, table, page)
+
+
+def page_sessions(spark: SparkSession, data_dir: str, pause_seconds: int = 3600, root: str | None = None) -> DataFrame:
+    """When each page was edited without a long pause, by how many users, kept by a stream of the edit messages."""
+    root = root or work_path(spark, "page_sessions")
+    return keep_page_sessions(spark, messages_path(data_dir), f"page_sessions_{uuid.uuid4().hex[:12]}", f"{root}/checkpoint", pause_seconds)
+
+
 def hop_tables_audit(spark: SparkSession, data_dir: str, root: str | None = None, raw: str = "EditsRaw", refined: str = "WikipediaEdits") -> DataFrame:
     """Compare the streamed bronze and silver tables by their SQL names: rows and time range per wiki.
 
@@ -275,6 +313,19 @@ p AS (
 SELECT *, rank() OVER (PARTITION BY day ORDER BY edits DESC) AS position FROM p QUALIFY position <= 10
 """
 
+PAGE_SESSIONS_SQL = f"""
+WITH once AS (SELECT DISTINCT ON (topic, "partition", "offset") * FROM edit_messages),
+b AS ({BRONZE_SQL.replace("FROM edit_messages", "FROM once")}),
+e AS (
+  SELECT *, timestamp - lag(timestamp) OVER (PARTITION BY wikipedia, page ORDER BY timestamp) <= INTERVAL 60 MINUTE AS follows
+  FROM b WHERE timestamp IS NOT NULL AND wikipedia IS NOT NULL AND page IS NOT NULL
+), s AS (
+  SELECT *, COUNT(*) FILTER (follows IS NOT TRUE) OVER (PARTITION BY wikipedia, page ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS n FROM e
+)
+SELECT wikipedia, page, MIN(timestamp) AS session_start, MAX(timestamp) AS session_end, COUNT(*) AS edits, COUNT(DISTINCT "user") AS users
+FROM s GROUP BY wikipedia, page, n
+"""
+
 HOP_TABLES_SQL = " UNION ALL ".join(f"""
 SELECT '{name}' AS table_name, wikipedia, COUNT(*) AS edits, COUNT(*) FILTER (isAnonymous) AS anonymous,
        COUNT(*) FILTER (timestamp IS NULL) AS undated, MIN(timestamp) AS first_edit, MAX(timestamp) AS last_edit

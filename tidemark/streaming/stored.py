@@ -7,7 +7,8 @@ nothing is lost or counted twice.  A partition appears in the catalog once it is
 whole, so readers find the state after some complete batch at any time.
 
 There are two kinds.  A *keyed* table gets the new rows of changed keys only;
-``newest`` reads the last row of each key.  A *whole* table gets a full result
+``newest`` reads the last row of each key, and ``newest_groups`` the last rows,
+where a key has several.  A *whole* table gets a full result
 each time; ``latest`` reads the last one.  One table belongs to one checkpoint.
 """
 
@@ -54,6 +55,12 @@ def newest(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
     return last.select(*[f"__last.{c}" if c in others else c for c in df.columns if c != BATCH])
 
 
+def newest_groups(spark: SparkSession, table: str, keys: Sequence[str]) -> DataFrame:
+    """All rows of each key in the last batch that has any of it; keys are not NULL."""
+    df = spark.table(table)
+    return df.join(df.groupBy(*keys).agg(F.max(BATCH).alias(BATCH)), [*keys, BATCH], "left_semi").drop(BATCH)
+
+
 def latest(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
     """The last stored result of a whole table, or the last one before a batch; no rows before the first."""
     last = max((b for b in batches(spark, table) if before is None or b < before), default=-1)
