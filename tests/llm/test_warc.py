@@ -1,6 +1,8 @@
 """Archives read back against the pages that went in, at every way to cut them."""
 
+import datetime as dt
 import hashlib
+import io
 
 from pyspark.sql import functions as F
 
@@ -52,11 +54,37 @@ def test_each_record_has_one_reader_at_any_split_size(spark, tmp_path):
     # The noise holds the gzip magic where no record starts.
     noise = "".join(chr(33 + i * i % 90) for i in range(3000))
     pages = spark.createDataFrame([(i, "u", noise[i:] + str(i)) for i in range(40)], "page_id long, url string, html string")
-    archives = warc.write_archives(pages.coalesce(2), f"file://{tmp_path}/warc")
+    archives = warc.write_archives(pages.coalesce(2), f"file://{tmp_path}/warc",
+                                   dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone(dt.timedelta(hours=1))))
     junk = tmp_path / "junk.warc.gz"
     content = b"\x1f\x8b\x08junk" + b"".join(open(r["path"].removeprefix("file://"), "rb").read() + b"\x1f\x8b\x08\x00" for r in archives.collect())
     junk.write_bytes(content)
     found = spark.createDataFrame([(f"file://{junk}", len(content))], "path string, size long")
     for size in (7, 1000, 1 << 20):
-        rows = warc.read_archives(found, size).select(F.col("headers")["WARC-Record-ID"]).collect()
-        assert sorted(r[0] for r in rows) == sorted(f"<urn:page:{i}>" for i in range(40))
+        rows = warc.read_archives(found, size).select(F.col("headers")["WARC-Record-ID"], F.col("headers")["WARC-Date"]).collect()
+        ids = [f"<urn:page:{i}:{hashlib.sha256((noise[i:] + str(i)).encode()).hexdigest()}>" for i in range(40)]
+        assert sorted(r[0] for r in rows) == sorted(ids) and {r[1] for r in rows} == {"2026-03-01T11:00:00Z"}
+
+
+def test_archives_are_read_once():
+    class Counted(io.BytesIO):
+        n = 0
+
+        def read(self, size=-1):
+            data = super().read(size)
+            self.n += len(data)
+            return data
+
+    text = "".join(chr(33 + i * i % 90) for i in range(2000))
+    record = lambda i: warc._record("2026-03-01T11:00:00Z", i, "u", (text[i % 1999:] + str(i)).encode() * (1 + i % 3), f"{i}", None, False)
+    data = b"".join(map(record, range(12_000)))
+    raw = Counted(data)
+    found = list(warc._members(raw, 0, len(data)))
+    assert len(found) == 12_000 and len(data) > 3 << 20 and raw.n < 1.1 * len(data)
+
+
+def test_folders_by_the_names_of_hadoop():
+    assert warc._file_system("dbfs:/tmp/x")[1] == "/dbfs/tmp/x"
+    for scheme in ("s3", "s3a", "s3n"):
+        store, path = warc._file_system(f"{scheme}://bucket/x?region=eu-west-1")
+        assert store.type_name == "s3" and path == "bucket/x"

@@ -8,6 +8,7 @@ that starts inside its range to the end, so every record has one reader.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,33 +25,51 @@ from tidemark.session import work_path
 MIN_SHARED_BYTES = 100
 SPLIT_BYTES = 16 << 20
 _MAGIC = b"\x1f\x8b\x08"
-_STEP = 1 << 20
+_STEP = 1 << 15
+_BUFFER = 1 << 20
 _BATCH_BYTES = 8 << 20
 
 
-def _record(page_id, url, payload: bytes, digest: str, refers_to, is_revisit: bool) -> bytes:
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder or file, also by the names that only Hadoop's file systems use."""
+    scheme, _, rest = uri.partition(":")
+    if scheme in ("s3a", "s3n"):
+        uri = f"s3:{rest}"
+    elif scheme == "dbfs":  # mounted on every machine of such a cluster
+        uri = f"file:///dbfs/{rest.lstrip('/')}"
+    return fs.FileSystem.from_uri(uri)
+
+
+def _record_id(page_id, digest: str) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}:{digest}>"
+
+
+def _record(date: str, page_id, url, payload: bytes, digest: str, refers_to, is_revisit: bool) -> bytes:
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if is_revisit else http + payload
-    fields = [("WARC-Type", "revisit" if is_revisit else "response"), ("WARC-Record-ID", f"<urn:page:{'' if page_id is None else page_id}>"),
-              ("WARC-Target-URI", "".join((url or "").split())), ("WARC-Payload-Digest", f"sha256:{digest}"),
+    fields = [("WARC-Type", "revisit" if is_revisit else "response"), ("WARC-Record-ID", _record_id(page_id, digest)),
+              ("WARC-Date", date), ("WARC-Target-URI", "".join((url or "").split())), ("WARC-Payload-Digest", f"sha256:{digest}"),
               ("Content-Type", "application/http; msgtype=response"), ("Content-Length", len(block))]
     if is_revisit:
-        fields[2:2] = [("WARC-Refers-To", f"<urn:page:{refers_to}>"),
+        fields[2:2] = [("WARC-Refers-To", _record_id(refers_to, digest)),
                        ("WARC-Profile", "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")]
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields) + "\r\n"
     packer = zlib.compressobj(4, wbits=31)
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, captured: dt.datetime | None = None) -> DataFrame:
     """Write (page_id, url, html) rows to archives under ``folder``; returns (path, size) of each.
 
     Of pages with equal payloads of 100 bytes or more, the one with the smallest
     id holds the payload, and the others refer to it.  A NULL html is an empty
     payload.  Rows that repeat the smallest id all hold it; a page without an id
     refers to one with an id, if any.  Only archives in the returned table count:
-    a failed attempt can leave a partial file beside them.
+    a failed attempt can leave a partial file beside them.  A record is named by
+    its page id and digest, so only rows equal in both share a name.  All carry
+    the time ``captured``, which has a time zone; now, if not given.
     """
+    date = (captured or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
     shared = saved(rows.where(F.octet_length("payload") >= MIN_SHARED_BYTES).groupBy("digest")
@@ -60,12 +79,12 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     rows = rows.join(shared, "digest", "left").select("page_id", "url", "payload", "digest", "first", is_revisit.alias("revisit"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _file_system(folder)
         store.create_dir(root, recursive=True)
         name, out, size = f"pages-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex[:8]}.warc.gz", None, 0
         for batch in batches:
             for row in zip(*batch.columns):
-                record = _record(*(x.as_py() for x in row))
+                record = _record(date, *(x.as_py() for x in row))
                 out = out or store.open_output_stream(f"{root}/{name}", compression=None)
                 out.write(record)
                 size += len(record)
@@ -76,33 +95,35 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return saved(rows.mapInArrow(run, "path string, size bigint"), "archives")
 
 
-def _members(file, size: int, start: int, end: int) -> Iterator[tuple[int, bytes]]:
+def _members(file, start: int, end: int) -> Iterator[tuple[int, bytearray]]:
     """(offset, content) of the WARC members that start in ``start`` to ``end``."""
-    at = start
+    at, base, held = start, start, b""
+
+    def piece(place: int, least: int = 1) -> bytes:
+        """Bytes from ``place`` on, ``least`` of them if the file has so many; what is held is not read again."""
+        nonlocal base, held
+        if not base <= place <= base + len(held) - least:
+            file.seek(place)
+            base, held = place, file.read(_BUFFER)
+        return held[place - base:place - base + _STEP]
+
     while at < end:
-        file.seek(at)
-        window = file.read(min(_STEP, end - at) + len(_MAGIC) - 1)
-        found = window.find(_MAGIC)
-        if found < 0:
-            at += max(1, len(window) - len(_MAGIC) + 1)
+        data = piece(at, len(_MAGIC))
+        found = data.find(_MAGIC)
+        if found != 0:
+            at += found if found > 0 else max(1, len(data) - len(_MAGIC) + 1)
             continue
-        at += found
-        data, unpack, content, read = window[found:], zlib.decompressobj(wbits=31), [], 0
+        unpack, content, read = zlib.decompressobj(wbits=31), bytearray(), 0
         try:
-            while not unpack.eof:
-                if not data:
-                    break
-                content.append(unpack.decompress(data))
+            while data and not unpack.eof and content[:6] == b"WARC/1"[:len(content)]:
+                content += unpack.decompress(data)
                 read += len(data)
-                if sum(map(len, content[:2])) >= 6 and not b"".join(content[:2]).startswith(b"WARC/1"):
-                    break
                 if not unpack.eof:
-                    file.seek(at + read)
-                    data = file.read(_STEP)
+                    data = piece(at + read)
         except zlib.error:
             pass
-        if unpack.eof and content and b"".join(content[:2]).startswith(b"WARC/1"):
-            yield at, b"".join(content)
+        if unpack.eof and content.startswith(b"WARC/1"):
+            yield at, content
             at += read - len(unpack.unused_data)
         else:  # the magic by chance, or a damaged record: look on behind it
             at += 1
@@ -118,10 +139,10 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, size, start in zip(*(c.to_pylist() for c in batch.columns)):
-                store, name = fs.FileSystem.from_uri(path)
+                store, name = _file_system(path)
                 rows, held = [], 0
                 with store.open_input_file(name) as file:
-                    for offset, content in _members(file, size, start, min(start + split_bytes, size)):
+                    for offset, content in _members(file, start, min(start + split_bytes, size)):
                         head, _, block = content.partition(b"\r\n\r\n")
                         headers = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
                         block = block[:int(headers.get("Content-Length", len(block)))]
@@ -145,7 +166,7 @@ def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = write_archives(table(spark, data_dir, "pages"), _uri(work_path(spark, "warc")))
     records = read_archives(archives)
     header = lambda name: F.col("headers")[name]
-    page = lambda name: F.regexp_extract(header(name), "<urn:page:(.*)>", 1).try_cast("long")
+    page = lambda name: F.regexp_extract(header(name), "<urn:page:(.*):", 1).try_cast("long")
     whole = header("WARC-Type") == "response"
     return records.select(
         page("WARC-Record-ID").alias("page_id"),
