@@ -76,17 +76,31 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
         first = last
 
 
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
-
-
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse; kept for the next chunk."""
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, _BASE_INVERSE)):
-            steps = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.multiply.accumulate(steps)
-    return _powers[0][:n], _powers[1][:n]
+#: Bytes that are hashed at a time, so that long texts need no long arrays of powers.
+PIECE_BYTES = 1 << 18
+_POWERS, _INVERSES = (np.multiply.accumulate(np.append(np.uint64(1), np.full(PIECE_BYTES, base, np.uint64)))
+                      for base in (_BASE, _BASE_INVERSE))
+
+
+def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash the bytes from each ``start`` to its ``end``, both in rising order; the place does not matter.
+
+    Every byte counts with a power of the base.  A word's sum is that up to its
+    end less that up to its start, divided by the power at its start.
+    """
+    before, until, undo = (np.empty(len(start), np.uint64) for _ in range(3))
+    total, power, inverse = np.zeros(1, np.uint64), np.ones(1, np.uint64), np.ones(1, np.uint64)
+    for first in range(0, len(data), PIECE_BYTES):
+        codes = _BYTE_CODES[data[first:first + PIECE_BYTES]]
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * _POWERS[:len(codes)], out=sums[1:])
+        starts = slice(*np.searchsorted(start, [first, first + PIECE_BYTES]))
+        ends = slice(*np.searchsorted(end, [first + 1, first + PIECE_BYTES + 1]))
+        before[starts] = total + power * sums[start[starts] - first]
+        undo[starts] = inverse * _INVERSES[start[starts] - first]
+        until[ends] = total + power * sums[end[ends] - first]
+        total, power, inverse = total + power * sums[-1:], power * _POWERS[-1:], inverse * _INVERSES[-1:]
+    return mix((until - before) * undo)
 
 
 class Words(NamedTuple):
@@ -109,11 +123,7 @@ def words(chunk: Chunk, letters: np.ndarray) -> Words:
     opens[edges] = inside[edges + 1]
     closes[edges - 1] = inside[edges]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    power, inverse = _power_tables(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * power[:len(data)], out=total[1:])
-    hashed = mix((total[end] - total[start]) * inverse[start])
-    return Words(start, end, hashed, np.searchsorted(start, offsets))
+    return Words(start, end, _hashes(data, start, end), np.searchsorted(start, offsets))
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -33,18 +33,18 @@ _LOWER[65:91] += 32
 
 def _present(chunk: spans.Chunk, wanted: np.ndarray | None) -> np.ndarray:
     """Distinct (text << CELL_BITS | cell) of the chunk's grams, for ``wanted`` cells or all."""
-    data, found = _LOWER[chunk.data].astype(np.uint64), []
-    left = np.repeat(chunk.offsets[1:], np.diff(chunk.offsets)) - np.arange(len(data))
-    packed = data.copy()
-    for size in range(2, max(GRAM_SIZES) + 1):
-        packed = packed[:-1] | data[size - 1:] << np.uint64(8 * (size - 1)) if len(packed) > 1 else packed[:0]
-        if size in GRAM_SIZES:
-            cells = (packed + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CELL_BITS)
-            keep = left[:len(cells)] >= size
-            if wanted is not None:
-                keep &= wanted[cells]
-            at = np.flatnonzero(keep)
-            found.append(np.searchsorted(chunk.offsets, at, side="right") - 1 << CELL_BITS | cells[at].astype(np.int64))
+    ends, found = chunk.offsets[1:], [np.zeros(0, np.int64)]
+    for first in range(0, len(chunk.data), spans.PIECE_BYTES):
+        data = _LOWER[chunk.data[first:first + spans.PIECE_BYTES + max(GRAM_SIZES) - 1]].astype(np.uint64)
+        packed = data
+        for size in range(2, max(GRAM_SIZES) + 1):
+            packed = packed[:-1] | data[size - 1:] << np.uint64(8 * (size - 1)) if len(packed) > 1 else packed[:0]
+            if size in GRAM_SIZES:
+                cells = (packed[:spans.PIECE_BYTES] + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CELL_BITS)
+                at = np.arange(len(cells)) if wanted is None else np.flatnonzero(wanted[cells])
+                text = np.searchsorted(ends, at + first, side="right")
+                whole = at + first + size <= ends[text]  # a gram never goes on in the next text
+                found.append(np.unique(text[whole] << CELL_BITS | cells[at[whole]].astype(np.int64)))
     return np.unique(np.concatenate(found))
 
 
