@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tidemark.operators import layout, partitioning, snapshots
@@ -42,6 +44,31 @@ def test_compaction_keeps_rows_and_merges_files(spark, sf001, tmp_path):
         assert r["files"] == 1 or r["all"][1] >= target
 
 
+@pytest.fixture
+def write_plans(spark, monkeypatch):
+    """The plan of every write of (n, part) by ``part``, made with the settings that hold at the write."""
+    plans, table = [], f"planned_{uuid.uuid4().hex[:10]}"
+    spark.sql(f"CREATE TABLE {table} (n INT, part STRING) USING parquet PARTITIONED BY (part)")
+    for name in ("parquet", "save", "insertInto"):
+        def write(self, *args, _write=getattr(DataFrameWriter, name), **options):
+            self._df.select("n", "part").createOrReplaceTempView("rows_to_write")
+            plans.append(spark.sql(f"EXPLAIN INSERT INTO {table} SELECT n, part FROM rows_to_write").first()[0])
+            return _write(self, *args, **options)
+        monkeypatch.setattr(DataFrameWriter, name, write)
+    return plans
+
+
+def test_compaction_does_not_sort_the_rows_of_a_file(spark, tmp_path, write_plans):
+    src, setting = str(tmp_path / "small"), "spark.sql.maxConcurrentOutputFileWriters"
+    rows = spark.range(300).selectExpr("CAST(id AS INT) AS n", "CAST(id % 3 AS STRING) AS part")
+    rows.repartition(5).write.partitionBy("part").parquet(src)
+    before = spark.conf.get(setting)
+    out = layout.compact_files(spark, src, str(tmp_path / "large"), 1 << 20, by=["part"], schema="n int, part string")
+    assert "Sort [" in write_plans[0] and "Sort [" not in write_plans[1] and len(write_plans) == 2
+    assert spark.conf.get(setting) == before
+    assert _same_bag(out, rows) and len(out.inputFiles()) == 3
+
+
 def test_cluster_refuses_partition_column(spark, tmp_path):
     with pytest.raises(ValueError):
         layout.cluster_by_column(spark, str(tmp_path), str(tmp_path / "x"), "Country", by=["Country"])

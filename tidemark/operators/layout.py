@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.session import broadcast_if_small, work_path
+from tidemark.sources.writers import unsorted_partition_writes
 
 # Largest number of partition values whose sizes are broadcast.
 MAX_PARTITION_VALUES = 1_000_000
@@ -88,7 +89,8 @@ def _write_sized(df: DataFrame, dst: str, target_bytes: float, by: list[str], si
     writer = out.write.mode("errorifexists")
     if by:
         writer = writer.partitionBy(*by)
-    writer.parquet(dst)
+    with unsorted_partition_writes(df.sparkSession):
+        writer.parquet(dst)
 
 
 def _sizes(df: DataFrame, by: list[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,26 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+# Partition folders that one task writes at the same time.
+MAX_OPEN_FOLDERS = 32
+
+
+@contextmanager
+def unsorted_partition_writes(spark: SparkSession) -> Iterator[None]:
+    """Within this block, writes by partition keep a file open per folder instead of sorting each task's rows by folder first.
+
+    The sort would hold all rows of a large file in memory.  A task with rows
+    for more than ``MAX_OPEN_FOLDERS`` folders still sorts those that are left.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, MAX_OPEN_FOLDERS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists") -> None:
     """Write CSV with a header; by default fail if the target exists."""
     df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("header", str(header).lower()).csv(path)
