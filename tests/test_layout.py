@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import layout, partitioning, snapshots
 from tidemark.plans import devices, pageviews, retail
+from tidemark.sources import writers
 from tidemark.sources.readers import read_dataset
 
 
@@ -69,6 +70,15 @@ def test_compaction_does_not_sort_the_rows_of_a_file(spark, tmp_path, write_plan
     assert _same_bag(out, rows) and len(out.inputFiles()) == 3
 
 
+def test_partitioned_landing_does_not_sort_the_rows_of_a_task(spark, tmp_path, write_plans):
+    rows = spark.range(300).selectExpr("CAST(id AS INT) AS n", "CAST(id % 40 AS STRING) AS part")
+    path = str(tmp_path / "landed")
+    writers.write_partitioned(rows, path, ["part"])
+    writers.replace_partitions(rows.where("part = '7' AND n < 100"), path, ["part"])
+    assert len(write_plans) == 2 and not any("Sort [" in plan for plan in write_plans)
+    assert _same_bag(spark.read.schema("n int, part string").parquet(path), rows.where("part <> '7' OR n < 100"))
+
+
 def test_cluster_refuses_partition_column(spark, tmp_path):
     with pytest.raises(ValueError):
         layout.cluster_by_column(spark, str(tmp_path), str(tmp_path / "x"), "Country", by=["Country"])
