@@ -79,6 +79,13 @@ def test_partitioned_landing_does_not_sort_the_rows_of_a_task(spark, tmp_path, w
     assert _same_bag(spark.read.schema("n int, part string").parquet(path), rows.where("part <> '7' OR n < 100"))
 
 
+def test_more_rows_are_clustered_in_more_ranges(spark, tmp_path):
+    path, least = str(tmp_path / "rows"), spark.sparkContext.defaultParallelism
+    spark.range(1000).repartition(3).write.parquet(path)
+    assert retail._num_ranges(spark, path, 1 << 30) == least
+    assert retail._num_ranges(spark, path, 1 << 30, max_rows=30) == 34
+
+
 def test_cluster_refuses_partition_column(spark, tmp_path):
     with pytest.raises(ValueError):
         layout.cluster_by_column(spark, str(tmp_path), str(tmp_path / "x"), "Country", by=["Country"])

@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 HOT_STOCK_CODE = "47566"
 # Target size of compacted files.
 TARGET_FILE_BYTES = 1 << 30
+# Rows that one task sorts when clustering; they take about 250 bytes each in memory.
+MAX_SORTED_ROWS = 4_000_000
 # Snapshot times of the retail exercise: written, merged ten days later, compacted ten days after.
 SNAPSHOT_TIMES = ("2026-04-01 00:00", "2026-04-11 00:00", "2026-04-21 00:00")
 EXPIRY_REFERENCE_TIME = "2026-04-25 00:00"
@@ -147,10 +149,10 @@ def land_lines_by_country(spark: SparkSession, data_dir: str, dst: str) -> str:
     return dst
 
 
-def _num_ranges(spark: SparkSession, path: str, target_bytes: int) -> int:
-    size = spark.read.parquet(path).select(F.col("_metadata.file_path"), F.col("_metadata.file_size")) \
-        .distinct().agg(F.sum("file_size")).first()[0] or 0
-    return max(spark.sparkContext.defaultParallelism, -(-size // target_bytes))
+def _num_ranges(spark: SparkSession, path: str, target_bytes: int, max_rows: int = MAX_SORTED_ROWS) -> int:
+    files = spark.read.parquet(path).groupBy("_metadata.file_path", "_metadata.file_size").agg(F.count(F.lit(1)).alias("rows"))
+    size, rows = files.agg(F.sum("file_size"), F.sum("rows")).first()
+    return max(spark.sparkContext.defaultParallelism, -(-(size or 0) // target_bytes), -(-(rows or 0) // max_rows))
 
 
 def cluster_lines(spark: SparkSession, src: str, dst: str, target_bytes: int = TARGET_FILE_BYTES,
