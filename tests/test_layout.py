@@ -79,6 +79,17 @@ def test_partitioned_landing_does_not_sort_the_rows_of_a_task(spark, tmp_path, w
     assert _same_bag(spark.read.schema("n int, part string").parquet(path), rows.where("part <> '7' OR n < 100"))
 
 
+def test_erasing_does_not_sort_the_rows_of_a_task(spark, write_plans):
+    table = f"erased_{uuid.uuid4().hex[:10]}"
+    rows = spark.range(60).selectExpr("CAST(id AS INT) AS n", "CAST(id % 3 AS STRING) AS part")
+    for k in range(2):
+        snapshots.append_snapshot(rows, table, k, f"2026-04-0{k + 1} 00:00", "WRITE")
+    counts = snapshots.erase_from_snapshots(spark, table, rows.where("n < 10"), "n").collect()
+    assert len(write_plans) == 1 and "Sort [" not in write_plans[0]
+    assert sorted((r["snapshot_id"], r["rows_removed"], r["rows"]) for r in counts) == [(0, 10, 50), (1, 10, 50)]
+    assert _same_bag(snapshots.read_as_of(spark, table, 0), rows.where("n >= 10"))
+
+
 def test_more_rows_are_clustered_in_more_ranges(spark, tmp_path):
     path, least = str(tmp_path / "rows"), spark.sparkContext.defaultParallelism
     spark.range(1000).repartition(3).write.parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.temporal import as_utc_instant
 from tidemark.session import broadcast_if_small
+from tidemark.sources.writers import unsorted_partition_writes
 
 SNAPSHOT_COLUMNS = ("snapshot_id", "snapshot_time", "operation")
 # Default retention before a superseded snapshot may be removed: seven days.
@@ -116,7 +117,8 @@ def erase_from_snapshots(spark: SparkSession, table: str, doomed: DataFrame, col
     try:
         if changed:
             kept = states.where(F.col("snapshot_id").isin(changed)).join(ids, hit, "left_anti")
-            kept.hint("rebalance", "snapshot_id").write.insertInto(table, overwrite=True)
+            with unsorted_partition_writes(spark):
+                kept.hint("rebalance", "snapshot_id").write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(setting, before)
     for row in counts:
