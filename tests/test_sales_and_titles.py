@@ -55,6 +55,18 @@ def test_changes_between_versions(spark):
         found(0, 7)
 
 
+def test_versions_are_dealt_out_before_rows_are_counted(spark):
+    state = lambda zero, last: spark.createDataFrame(
+        [(i, zero, {"a": 1, "b": i}) for i in range(99)] + [(last, 1.5, None)] * 3, "n int, price double, tags map<string, int>")
+    for i, rows in enumerate([state(0.0, -1), state(-0.0, -2)]):
+        snapshots.append_snapshot(rows, "versions_dealt_out", i, "2026-04-01 00:00", "WRITE")
+    changed = snapshots.snapshot_changes(spark, "versions_dealt_out", 0, 1)
+    assert sorted(map(tuple, changed.collect())) == [(-2, 1.5, None, "added", 3), (-1, 1.5, None, "removed", 3)]
+    changed.createOrReplaceTempView("changes_of_versions")
+    plan = spark.sql("EXPLAIN SELECT * FROM changes_of_versions").first()[0]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_title_mart(spark):
     film = "imdb_title_id string, title string, year string, genre string, duration int"
     made = spark.createDataFrame([("t1", "One", "TV Movie 2005", " Drama ,, War", 90), ("t2", "Two", "198", "Drama", 80), ("t3", "Three", "1999", "", None)], film)

@@ -63,13 +63,18 @@ def snapshot_changes(spark: SparkSession, table: str, before: int, after: int) -
     """Rows that two states hold unequally often: ``change`` ('added' or 'removed') and by how many ``copies``.
 
     One aggregate of signed counts finds both; NULLs are equal.  An unknown id is an error.
+    Rows are dealt out by a hash of their content before they are counted: files compress so well
+    that counting the different rows of one file could fill a task's memory.
     """
     for snapshot_id in (before, after):
         read_as_of(spark, table, snapshot_id)
     states = spark.table(table).where(F.col("snapshot_id").isin(int(before), int(after)))
     sign = (F.col("snapshot_id") == int(after)).cast("int") - (F.col("snapshot_id") == int(before)).cast("int")
     columns = [c for c in states.columns if c not in SNAPSHOT_COLUMNS]
-    return (states.groupBy(*columns).agg(F.sum(sign).alias("__more")).where("__more <> 0")
+    # Maps have no hash, and texts that a collation holds equal may differ in theirs.
+    hashed = [c for c, kind in states.dtypes if c in columns and "map<" not in kind and "collate" not in kind]
+    dealt = states.select(*columns, sign.alias("__sign"), F.hash(F.lit(0), *hashed).alias("__hash")).repartition("__hash")
+    return (dealt.groupBy("__hash", *columns).agg(F.sum("__sign").alias("__more")).where("__more <> 0")
             .select(*columns, F.when(F.col("__more") > 0, "added").otherwise("removed").alias("change"), F.abs("__more").alias("copies")))
 
 
